@@ -21,10 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpress.functions import output_path
+from gridpress.functions import output_path, record_id
 from gridpress.operators.html import document_body, document_html
 from gridpress.operators.layouts import Section, check_layout
+from gridpress.operators.pdf import render_pdfs
 from gridpress.operators.sections import cut_sections
+from gridpress.sinks.files import Mount, write_files
 from gridpress.sources.workbooks import chosen_sheet, read_workbooks
 
 FILE_KEEP = ("path", "modificationTime", "length")
@@ -86,3 +88,57 @@ def fail_on_error(df: DataFrame, error: str = "error") -> DataFrame:
             F.col(error)
         ),
     )
+
+
+LEDGER_FIELDS = ("id", "path", "modificationTime", "dest_path", "length", "error")
+
+
+def convert_workbooks(
+    files: DataFrame,
+    layout: Sequence[Section],
+    dest_folder: str,
+    sheet: str = "Database",
+    mount: Mount | None = None,
+    on_error: str = "record",
+    naming: str = "stem",
+) -> DataFrame:
+    """Convert each file row to a PDF report, one output row per input row.
+
+    An ``id`` column on ``files`` is kept (as when retrying ledger rows);
+    otherwise the record id is computed. Output: ``path``,
+    ``modificationTime``, ``length``, ``id``,
+    ``dest_path`` (null when the file failed), ``error`` and ``n_pages``.
+    PDFs are written to ``dest_path`` (through ``mount`` when given) from
+    the executors. No row is filtered out: repeated rows convert again.
+    """
+    if on_error not in ("record", "fail"):
+        raise ValueError("on_error must be 'record' or 'fail'")
+    given_id = "id" in files.columns
+    keep_in = FILE_KEEP + (("id",) if given_id else ())
+    cut = workbook_sections(files, layout, sheet, keep=keep_in)
+    if not given_id:
+        cut = cut.withColumn("id", record_id("modificationTime", "path"))
+    cut = with_destination(cut, dest_folder, naming)
+    cut = cut.withColumn("sections", F.when(F.col("error").isNull(), F.col("sections")))
+    keep = ["path", "modificationTime", "length", "id", "dest_path", "error"]
+    rendered = render_pdfs(cut, keep=keep)
+    rendered = rendered.withColumn(
+        "dest_path", F.when(F.col("error").isNull() & F.col("pdf_error").isNull(), F.col("dest_path"))
+    )
+    written = write_files(rendered, keep=keep + ["pdf_error", "n_pages"], path="dest_path", data="pdf", mount=mount)
+    error = F.coalesce(F.col("error"), F.col("pdf_error"), F.col("write_error"))
+    out = written.select(
+        "path",
+        "modificationTime",
+        "length",
+        "id",
+        F.when(error.isNull(), F.col("dest_path")).alias("dest_path"),
+        error.alias("error"),
+        "n_pages",
+    )
+    return fail_on_error(out) if on_error == "fail" else out
+
+
+def ledger_rows(converted: DataFrame) -> DataFrame:
+    """The ledger's columns from converted rows."""
+    return converted.select(*LEDGER_FIELDS)

@@ -15,6 +15,8 @@ from gridpress.operators import ledger as ledger_ops
 from gridpress.operators.layouts import page_breaks as layout_page_breaks
 from gridpress.operators.layouts import validate_layouts as check_layouts
 from gridpress.operators.settings import validate_settings as check_settings
+from gridpress.plans.sheet_reports import write_table
+from gridpress.session import fresh_dir
 from gridpress.sources.tables import read_table
 
 DEFAULT_DEST = "/out/reports"
@@ -67,6 +69,11 @@ def deduplicated_ledger(spark: SparkSession, d: str) -> DataFrame:
     return ledger_ops.dedupe_ledger(_ledger(spark, d))
 
 
+def dedupe_ledger(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """The ledger cleaned to one row per id, written as a table."""
+    return write_table(ledger_ops.dedupe_ledger(_ledger(spark, d)), out or fresh_dir(spark, "ledger-clean"))
+
+
 # ------------------------------------------------------- ledger and folder
 
 

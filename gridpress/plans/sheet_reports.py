@@ -25,7 +25,9 @@ from gridpress.operators import cells as cell_ops
 from gridpress.operators import sheets as sheet_ops
 from gridpress.operators.html import document_body, document_html, first_row_columns, section_markup
 from gridpress.operators.layouts import FALLBACK_LAYOUT, Section, load_layout
+from gridpress.operators.pdf import render_pdfs
 from gridpress.operators.sections import cut_sections, explode_positions
+from gridpress.session import fresh_dir
 from gridpress.sources.tables import read_table
 
 DEFAULT_SHEET = "Database"
@@ -252,3 +254,39 @@ def near_miss_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_book_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_ops.latest_book_versions(read_table(spark, tables_dir, "decoded_books"))
+
+
+# ------------------------------------------------------------------- pdf
+
+
+def _standard_cut(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+    books, cells, layouts = _tables(spark, tables_dir)
+    return book_sections(books, cells, load_layout(layouts, layout))
+
+
+def render_reports(spark: SparkSession, tables_dir: str, layout: str = "standard") -> DataFrame:
+    """Each book's report rendered to PDF bytes in memory, with its page
+    count and any renderer failure."""
+    rendered = render_pdfs(_standard_cut(spark, tables_dir, layout), keep=["book_id"])
+    return rendered.select("book_id", "pdf", "n_pages", F.col("pdf_error").alias("error"))
+
+
+def pdf_page_counts(spark: SparkSession, tables_dir: str, layout: str = "standard") -> DataFrame:
+    """Pages and bytes of each book's PDF report, for monitoring report size."""
+    rendered = render_pdfs(_standard_cut(spark, tables_dir, layout), keep=["book_id"])
+    return rendered.select("book_id", "n_pages", F.length("pdf").cast("long").alias("pdf_bytes"))
+
+
+# ---------------------------------------------------------- written tables
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def dedupe_cells(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The cell table cleaned to one row per position, written as a table."""
+    cleaned = cell_ops.dedupe_cells(read_table(spark, tables_dir, "sheet_cells"))
+    return write_table(cleaned, out or fresh_dir(spark, "cells-clean"))
