@@ -43,7 +43,8 @@ def in_any_section(row: Column, col: Column, layout: Sequence[Section]) -> Colum
 def _end_row(s: Section, last_row: Column, pad_rows: bool) -> Column:
     if pad_rows:
         return F.lit(s.max_row)
-    return F.least(F.lit(s.max_row), last_row)
+    # least() skips nulls, so a sheet without cells must be handled apart
+    return F.when(last_row.isNotNull(), F.least(F.lit(s.max_row), last_row))
 
 
 def _n_rows(s: Section, last_row: Column, pad_rows: bool) -> Column:
@@ -92,7 +93,7 @@ def _dense_texts(merged: Column) -> Column:
         merged,
         shifted,
         lambda cur, prev: F.struct(
-            (prev.isNull() | (prev["idx"] != cur["idx"])).alias("keep"),
+            (cur.isNotNull() & (prev.isNull() | (prev["idx"] != cur["idx"]))).alias("keep"),
             cur["text"].alias("text"),
         ),
     )

@@ -8,7 +8,7 @@ WITH books AS (
     SELECT DISTINCT ordinal, min_row, max_row, min_col, max_col FROM layouts WHERE layout = 'standard'
 ), g AS (
     SELECT l.book_id, s.ordinal,
-           greatest(least(s.max_row, l.last_row) - s.min_row + 1, 0) AS n_rows,
+           greatest(least(s.max_row, coalesce(l.last_row, 0)) - s.min_row + 1, 0) AS n_rows,
            s.max_col - s.min_col + 1 AS width_cols
     FROM last l, secs s
 )

@@ -11,7 +11,7 @@ WITH books AS (
 ), g AS (
     SELECT l.book_id, s.ordinal, s.title, s.min_row, s.min_col, s.max_col,
            coalesce(s.page_break, false) AS page_break,
-           coalesce(greatest(least(s.max_row, l.last_row) - s.min_row + 1, 0), 0) AS n_rows,
+           coalesce(greatest(least(s.max_row, coalesce(l.last_row, 0)) - s.min_row + 1, 0), 0) AS n_rows,
            s.max_col - s.min_col + 1 AS n_cols
     FROM last l, secs s
 ), rows_ AS (

@@ -9,8 +9,8 @@ WITH books AS (
 ), secs AS (
     SELECT DISTINCT ordinal, min_row, max_row, min_col, max_col FROM layouts WHERE layout = 'standard'
 ), g AS (
-    SELECT l.book_id, s.*, least(s.max_row, l.last_row) AS end_row,
-           greatest(least(s.max_row, l.last_row) - s.min_row + 1, 0) * (s.max_col - s.min_col + 1) AS positions
+    SELECT l.book_id, s.*, least(s.max_row, coalesce(l.last_row, 0)) AS end_row,
+           greatest(least(s.max_row, coalesce(l.last_row, 0)) - s.min_row + 1, 0) * (s.max_col - s.min_col + 1) AS positions
     FROM last l, secs s
 )
 SELECT g.book_id, g.ordinal, g.positions::BIGINT AS positions,
