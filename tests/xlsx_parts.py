@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+from xml.sax.saxutils import escape
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -67,7 +68,7 @@ def grid_sheet(rows: dict[int, dict[int, str]]) -> str:
     out = []
     for r in sorted(rows):
         cells = "".join(
-            f'<c r="{chr(64 + c)}{r}" t="inlineStr"><is><t xml:space="preserve">{t}</t></is></c>'
+            f'<c r="{chr(64 + c)}{r}" t="inlineStr"><is><t xml:space="preserve">{escape(t)}</t></is></c>'
             for c, t in sorted(rows[r].items())
         )
         out.append(f'<row r="{r}">{cells}</row>')
