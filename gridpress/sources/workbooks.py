@@ -4,9 +4,9 @@ Both operators run the per-file decoder (``gridpress.sources.xlsx``) inside
 ``mapInArrow``: Spark partitions the file rows, each task streams its
 files through the decoder and emits Arrow batches of bounded size. Only the
 columns the decoder needs are handed to Python, so the scan below prunes
-everything else. No shuffle is involved; a workbook is the unit of work
-and cannot be split, so ``repartition`` the files first when a few very
-large workbooks dominate.
+everything else. A workbook is the unit of work and cannot be split; a
+batch whose scan gives fewer partitions than the cluster has cores is
+spread first (``spread_files``), otherwise no shuffle is involved.
 
 * ``read_workbooks``: one row per file with ``sheet_names`` and a nested
   ``sheets`` array (optionally only one sheet and only the cells inside a
@@ -79,6 +79,24 @@ _ARROW_SHEET = pa.struct(
 CELL_BATCH_ROWS = 32_768
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread a batch of file rows over the cluster before decoding.
+
+    A table of file bytes written in few row groups scans as very few
+    partitions, which would put every decode in one task. When the scan
+    gives fewer partitions than the cluster has cores, the rows are
+    hash-partitioned by (path, modificationTime); scans that already split
+    widely, and streams, are left as they are.
+    """
+    if files.isStreaming:
+        return files
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    keys = [c for c in ("path", "modificationTime") if c in files.columns] or [files.columns[0]]
+    return files.repartition(target, *keys)
+
+
 def _keep_fields(df: DataFrame, keep: Sequence[str]) -> list[StructField]:
     return [df.schema[c] for c in keep]
 
@@ -160,7 +178,7 @@ def read_workbooks(
                 names=keep + arrow_out.names,
             )
 
-    return files.select(*dict.fromkeys(keep + [content])).mapInArrow(decode, out_schema)
+    return spread_files(files.select(*dict.fromkeys(keep + [content]))).mapInArrow(decode, out_schema)
 
 
 def workbook_cells(
@@ -192,7 +210,6 @@ def workbook_cells(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buf: dict[str, list] = {n: [] for n in cell_arrow.names}
         source_rows: list[int] = []
-        current: list[pa.RecordBatch] = []
 
         def flush(batch: pa.RecordBatch) -> pa.RecordBatch:
             idx = pa.array(source_rows, pa.int64())
@@ -214,7 +231,6 @@ def workbook_cells(
             buf["error"].append(error)
 
         for batch in batches:
-            current[:] = [batch]
             blobs = batch.column(content)
             for i in range(batch.num_rows):
                 try:
@@ -244,7 +260,7 @@ def workbook_cells(
             if source_rows:
                 yield flush(batch)
 
-    return files.select(*dict.fromkeys(keep + [content])).mapInArrow(decode, out_schema)
+    return spread_files(files.select(*dict.fromkeys(keep + [content]))).mapInArrow(decode, out_schema)
 
 
 def chosen_sheet(workbooks: DataFrame, sheet: str) -> DataFrame:
