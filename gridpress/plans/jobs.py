@@ -19,12 +19,14 @@ from gridpress.plans.conversion import LEDGER_FIELDS, convert_workbooks, ledger_
 from gridpress.session import fresh_dir
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import append_rows, evolve_ledger, read_ledger, replace_ledger
+from gridpress.sources.workbooks import spread_files
 
 __all__ = [
     "LEDGER_FIELDS",
     "add_ledger_columns",
     "append_and_return",
     "convert_files",
+    "convert_table",
     "merge_ledger",
     "retry_failed",
 ]
@@ -42,6 +44,19 @@ def convert_files(
     return convert_workbooks(files.select(*cols), layout, dest_folder, sheet, mount)
 
 
+def convert_table(
+    files: DataFrame,
+    layout: Sequence[Section],
+    dest_folder: str,
+    sheet: str = "Database",
+    mount: Mount | None = None,
+) -> DataFrame:
+    """``convert_files`` on a scanned table of file rows, spread first so a
+    table written in few row groups still decodes on every core."""
+    cols = ["path", "modificationTime", "length", "content"]
+    return convert_workbooks(spread_files(files.select(*cols)), layout, dest_folder, sheet, mount)
+
+
 def retry_failed(
     ledger: DataFrame,
     files: DataFrame,

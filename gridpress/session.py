@@ -57,3 +57,34 @@ def build_session(app_name: str = "gridpress", master: str | None = None) -> Spa
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on every executor.
+
+    Operators that run Python on executors (decoding, rendering, writing
+    files) call this: the package folder is zipped once per application
+    into the shared folder and added with ``addPyFile``, so workers import
+    it whatever their working directory. Defaults to this package.
+    """
+    import zipfile
+    from pathlib import Path
+
+    folder = Path(package_dir) if package_dir else Path(__file__).resolve().parent
+    sc = spark.sparkContext
+    key = (sc.applicationId, str(folder))
+    if key in _SHIPPED:
+        return
+    target = Path(local_path(fresh_dir(spark, f"py-{folder.name}")))
+    target.mkdir(parents=True, exist_ok=True)
+    archive = target / f"{folder.name}.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for path in sorted(folder.rglob("*")):
+            if "__pycache__" in path.parts or path.is_dir():
+                continue
+            z.write(path, Path(folder.name) / path.relative_to(folder))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(key)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridpress.session import local_path
+from gridpress.session import local_path, ship_package
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,7 @@ def write_files(
     ``mtime`` names an optional TIMESTAMP column to stamp on the file.
     """
     keep = list(keep)
+    ship_package(df.sparkSession)
     out_schema = StructType([df.schema[c] for c in keep] + [StructField("write_error", StringType())])
     inputs = list(dict.fromkeys(keep + [path, data] + ([mtime] if mtime else [])))
 

@@ -4,9 +4,8 @@ Both operators run the per-file decoder (``gridpress.sources.xlsx``) inside
 ``mapInArrow``: Spark partitions the file rows, each task streams its
 files through the decoder and emits Arrow batches of bounded size. Only the
 columns the decoder needs are handed to Python, so the scan below prunes
-everything else. A workbook is the unit of work and cannot be split; a
-batch whose scan gives fewer partitions than the cluster has cores is
-spread first (``spread_files``), otherwise no shuffle is involved.
+everything else. No shuffle is involved. A workbook is the unit of work
+and cannot be split; ``spread_files`` spreads a narrow table scan first.
 
 * ``read_workbooks``: one row per file with ``sheet_names`` and a nested
   ``sheets`` array (optionally only one sheet and only the cells inside a
@@ -33,6 +32,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from gridpress.session import ship_package
 from gridpress.sources.xlsx import MAX_UNPACKED_BYTES, SheetStats, WorkbookError, open_workbook
 
 CELL_TYPE = StructType(
@@ -80,13 +80,15 @@ CELL_BATCH_ROWS = 32_768
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Spread a batch of file rows over the cluster before decoding.
+    """Spread a scanned table of file rows over the cluster before decoding.
 
     A table of file bytes written in few row groups scans as very few
     partitions, which would put every decode in one task. When the scan
     gives fewer partitions than the cluster has cores, the rows are
     hash-partitioned by (path, modificationTime); scans that already split
-    widely, and streams, are left as they are.
+    widely, and streams, are left as they are. Call it on a scan (with
+    projections or filters only): counting the partitions of a plan that
+    shuffles would run that shuffle.
     """
     if files.isStreaming:
         return files
@@ -149,6 +151,7 @@ def read_workbooks(
     starts with its reason word.
     """
     keep = list(keep)
+    ship_package(files.sparkSession)
     out_schema = StructType(
         _keep_fields(files, keep)
         + [
@@ -178,7 +181,7 @@ def read_workbooks(
                 names=keep + arrow_out.names,
             )
 
-    return spread_files(files.select(*dict.fromkeys(keep + [content]))).mapInArrow(decode, out_schema)
+    return files.select(*dict.fromkeys(keep + [content])).mapInArrow(decode, out_schema)
 
 
 def workbook_cells(
@@ -197,6 +200,7 @@ def workbook_cells(
     streams through without being held whole.
     """
     keep = list(keep)
+    ship_package(files.sparkSession)
     out_schema = StructType(
         _keep_fields(files, keep)
         + [StructField("sheet", StringType())]
@@ -260,7 +264,7 @@ def workbook_cells(
             if source_rows:
                 yield flush(batch)
 
-    return spread_files(files.select(*dict.fromkeys(keep + [content]))).mapInArrow(decode, out_schema)
+    return files.select(*dict.fromkeys(keep + [content])).mapInArrow(decode, out_schema)
 
 
 def chosen_sheet(workbooks: DataFrame, sheet: str) -> DataFrame:
