@@ -102,8 +102,15 @@ def column_number(letters: str) -> int:
     return n
 
 
+_LOCAL_NAMES: dict[str, str] = {}
+
+
 def _local(name: str) -> str:
-    return name.rsplit(" ", 1)[-1]
+    """Element name without its namespace ('uri c' -> 'c'), cached."""
+    local = _LOCAL_NAMES.get(name)
+    if local is None:
+        local = _LOCAL_NAMES[name] = name.rsplit(" ", 1)[-1]
+    return local
 
 
 def _refuse_doctype(*_args) -> None:
@@ -246,16 +253,24 @@ class Workbook:
                 state["text"] = None
                 state["inline"] = []
                 state["has_f"] = False
+                state["has_v"] = False
+                state["keep"] = bbox is None or (
+                    bbox[0] <= state["row"] <= bbox[1] and bbox[2] <= state["col"] <= bbox[3]
+                )
             elif n == "row":
                 r = attrs.get("r")
                 state["row"] = int(r) if r and r.isdigit() else state["row"] + 1
                 state["col"] = 0
-            elif n == "v" and state["cell"] is not None:
-                state["in"] = "v"
-                state["text"] = ""
-            elif n == "f" and state["cell"] is not None:
+            elif state["cell"] is None:
+                return
+            elif n == "v":
+                state["has_v"] = True
+                if state["keep"]:
+                    state["in"] = "v"
+                    state["text"] = ""
+            elif n == "f":
                 state["has_f"] = True
-            elif n == "t" and state["cell"] is not None and state["cell"][0] == "inlineStr":
+            elif n == "t" and state["cell"][0] == "inlineStr" and state["keep"]:
                 state["in"] = "t"
             elif n == "rPh":
                 state["in"] = "skip"
@@ -263,17 +278,17 @@ class Workbook:
         def end(tag):
             n = _local(tag)
             if n == "c" and state["cell"] is not None:
-                cell = _finish(state)
+                kind = state["cell"][0]
+                exists = kind == "inlineStr" or state["has_v"] or state["has_f"]
+                if exists:
+                    stats.n_cells += 1
+                    if state["row"] > stats.last_row:
+                        stats.last_row = state["row"]
+                    if state["col"] > stats.last_col:
+                        stats.last_col = state["col"]
+                    if state["keep"]:
+                        out.append(_finish(state))
                 state["cell"] = None
-                if cell is None:
-                    return
-                stats.n_cells += 1
-                stats.last_row = max(stats.last_row, cell.row)
-                stats.last_col = max(stats.last_col, cell.col)
-                if bbox is None or (
-                    bbox[0] <= cell.row <= bbox[1] and bbox[2] <= cell.col <= bbox[3]
-                ):
-                    out.append(cell)
             elif n in ("v", "t", "rPh"):
                 state["in"] = None
 
@@ -291,7 +306,7 @@ class Workbook:
             if t == "inlineStr":
                 return Cell(row, col, "string", "".join(st["inline"]))
             if v is None:
-                return Cell(row, col, "absent", None) if st["has_f"] else None
+                return Cell(row, col, "absent", None)
             if t == "s":
                 idx = int(v.strip())
                 if idx < 0 or idx >= len(shared):
