@@ -24,9 +24,9 @@ from gridpress.functions import column_width
 from gridpress.operators import cells as cell_ops
 from gridpress.operators import sheets as sheet_ops
 from gridpress.operators.html import document_body, document_html, first_row_columns, section_markup
-from gridpress.operators.layouts import FALLBACK_LAYOUT, Section, load_layout
+from gridpress.operators.layouts import FALLBACK_LAYOUT, LayoutError, Section, check_layout, load_layout
 from gridpress.operators.pdf import render_pdfs
-from gridpress.operators.sections import cut_sections, explode_positions
+from gridpress.operators.sections import cut_sections, explode_positions, in_any_section
 from gridpress.session import fresh_dir
 from gridpress.sources.tables import read_table
 
@@ -290,3 +290,76 @@ def dedupe_cells(spark: SparkSession, tables_dir: str, out: str | None = None) -
     """The cell table cleaned to one row per position, written as a table."""
     cleaned = cell_ops.dedupe_cells(read_table(spark, tables_dir, "sheet_cells"))
     return write_table(cleaned, out or fresh_dir(spark, "cells-clean"))
+
+
+# ----------------------------------------------------------- inventories
+
+
+def sheet_name_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sheet names decoded workbooks use: per exact name, how many
+    books hold it and in how many it is the first sheet. Used to choose a
+    run's worksheet name and spot sites that rename it."""
+    books = sheet_ops.distinct_books(read_table(spark, tables_dir, "decoded_books"))
+    named = books.where(F.col("sheet_names").isNotNull()).select(
+        "book_id", F.posexplode("sheet_names").alias("pos", "sheet")
+    )
+    return named.groupBy("sheet").agg(
+        F.count_distinct("book_id").alias("books"),
+        F.count_distinct(F.when(F.col("pos") == 0, F.col("book_id"))).alias("first_in"),
+    )
+
+
+# Largest layouts table turned into literal conditions at once.
+MAX_LAYOUT_ROWS = 10_000
+
+
+def layout_coverage(spark: SparkSession, tables_dir: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """Per valid layout: filled cells of the sheet, how many fall inside some
+    section, and that share, so the layout that drops least can be chosen.
+
+    Layouts are small configuration: their rows are collected behind a size
+    check and become one conditional count each, so the cells are read in a
+    single aggregation without any join.
+    """
+    rows = (
+        read_table(spark, tables_dir, "layouts")
+        .dropDuplicates(["layout", "ordinal"])
+        .limit(MAX_LAYOUT_ROWS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_LAYOUT_ROWS:
+        raise LayoutError(f"more than {MAX_LAYOUT_ROWS} layout rows")
+    grouped: dict[str, list[Section]] = {}
+    for r in rows:
+        grouped.setdefault(r["layout"], []).append(
+            Section(r["ordinal"], r["title"], r["min_row"], r["max_row"], r["min_col"], r["max_col"],
+                    bool(r["page_break"]))
+        )
+    valid = {}
+    for name, sections in sorted(grouped.items()):
+        try:
+            valid[name] = check_layout(sections)
+        except LayoutError:
+            continue
+    books = sheet_ops.books_with_sheet(read_table(spark, tables_dir, "decoded_books"), sheet)
+    cells = (
+        read_table(spark, tables_dir, "sheet_cells")
+        .where((F.col("sheet") == F.lit(sheet)) & F.col("text").isNotNull() & (F.col("text") != F.lit("")))
+        .join(books, on="book_id", how="left_semi")
+        .select("book_id", "row", "col")
+        .distinct()
+    )
+    counts = cells.agg(
+        F.count(F.lit(1)).alias("filled"),
+        *[F.count_if(in_any_section(F.col("row"), F.col("col"), layout)).alias(f"c{k}")
+          for k, layout in enumerate(valid.values())],
+    )
+    per_layout = F.array(
+        *[F.struct(F.lit(name).alias("layout"), F.col(f"c{k}").alias("covered")) for k, name in enumerate(valid)]
+    )
+    return counts.select("filled", F.explode(per_layout).alias("l")).select(
+        F.col("l.layout").alias("layout"),
+        F.col("filled").cast("long").alias("filled"),
+        F.col("l.covered").cast("long").alias("covered"),
+        F.when(F.col("filled") > 0, F.col("l.covered") / F.col("filled")).alias("share"),
+    )

@@ -12,7 +12,7 @@ SHEET_JOBS = [
     "section_fill", "uncovered_cells", "section_html", "empty_sections", "document_reports",
     "fallback_document", "cell_text", "cell_kind_profile", "error_cells", "markup_cells", "long_cells",
     "largest_books", "sheet_extent", "list_sheets", "select_sheet", "near_miss_sheets", "latest_book_versions",
-    "dedupe_cells",
+    "dedupe_cells", "sheet_name_inventory", "layout_coverage",
 ]
 LEDGER_JOBS = [
     "ledger_status", "failed_conversions", "failure_reasons", "status_by_day", "status_by_site",
