@@ -70,11 +70,22 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def conversion_stream(spark: SparkSession, s: PipelineSettings, layout: Sequence[Section]) -> DataFrame:
-    """Ledger rows for each new workbook file of the landing folder."""
+def conversion_stream(
+    spark: SparkSession,
+    s: PipelineSettings,
+    layout: Sequence[Section],
+    known_paths: DataFrame | None = None,
+) -> DataFrame:
+    """Ledger rows for each new workbook file of the landing folder.
+
+    ``known_paths`` (a static table of paths) are dropped before anything
+    is decoded or written.
+    """
     files = workbooks_only(
         stream_files(spark, s.source_path, s.max_files_per_trigger, mount=s.source_mount)
     )
+    if known_paths is not None:
+        files = files.join(known_paths, on="path", how="left_anti")
     converted = convert_workbooks(
         files, layout, s.dest_path, s.worksheet_name, s.dest_mount, s.on_error, s.naming
     )
@@ -90,8 +101,9 @@ def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
     Returns the ledger table as read after the run. Refuses to start on
     missing settings, an invalid layout, or an existing ledger paired with a
     new checkpoint (that pairing would reconvert old files), unless
-    ``adopt_ledger`` is set: then paths the ledger already holds are
-    skipped by a per-batch check against the ledger.
+    ``adopt_ledger`` is set: then paths the ledger holds when the run
+    starts are dropped from the stream before conversion (a stream-static
+    anti-join), so their files are neither decoded nor rewritten.
     """
     problems = s.problems()
     if problems:
@@ -110,15 +122,12 @@ def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
         )
     commits_dir = f"{checkpoint}/ledger_commits"
     table = s.ledger_table
-    adopt = s.adopt_ledger
+    known = ledger.select("path").distinct() if s.adopt_ledger else None
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if adopt:
-            known = read_ledger(spark, table).select("path").distinct()
-            batch = batch.join(known, on="path", how="left_anti")
         append_once(spark, table, batch, batch_id, commits_dir)
 
-    rows = conversion_stream(spark, s, layout)
+    rows = conversion_stream(spark, s, layout, known)
     query = (
         rows.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)

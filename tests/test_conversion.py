@@ -139,3 +139,32 @@ def test_create_is_idempotent_and_evolve_shows_new_column(spark):
     assert evolved.columns[-1] == "sheet"
     assert [tuple(r) for r in evolved.collect()] == [("i", "p", T0.replace(tzinfo=None), "/o/p.pdf", 3, None, None)]
     assert read_ledger(spark, "ledger_evolve").where(F.col("sheet").isNull()).count() == 1
+
+
+def test_adopting_a_ledger_skips_known_paths_before_converting(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    _write(landing, "site/known.xlsx", GOOD, T0)
+    _write(landing, "site/new.xlsx", GOOD, T0)
+    create_ledger(spark, "ledger_adopt", f"file:{root}/ledger")
+    append_rows(
+        spark,
+        "ledger_adopt",
+        spark.createDataFrame(
+            [("old", "file:/landing/site/known.xlsx", T0, "/out/known.pdf", 1, None)],
+            "id string, path string, modificationTime timestamp, dest_path string, length bigint, error string",
+        ),
+    )
+    s = PipelineSettings(
+        source_path=f"file:{landing}",
+        dest_path="/out",
+        ledger_table="ledger_adopt",
+        source_mount=Mount("file:/landing", f"file:{landing}"),
+        dest_mount=Mount("/out", f"{root}/out"),
+        layout=STANDARD_LAYOUT,
+        adopt_ledger=True,
+    )
+    rows = run_pipeline(spark, s).collect()
+    assert sorted(r.path for r in rows) == ["file:/landing/site/known.xlsx", "file:/landing/site/new.xlsx"]
+    assert [r.id for r in rows if r.path.endswith("known.xlsx")] == ["old"]
+    assert sorted(os.listdir(os.path.join(root, "out"))) == ["checkpoints", "new.pdf"]
