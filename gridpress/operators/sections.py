@@ -104,6 +104,13 @@ def cells_type_ddl() -> str:
     return "array<struct<row:int,col:int,text:string>>"
 
 
+# Type of the ``sections`` column that ``cut_sections`` adds.
+SECTIONS_DDL = (
+    "array<struct<ordinal:int,title:string,page_break:boolean,min_row:int,min_col:int,"
+    "n_rows:int,n_cols:int,texts:array<string>>>"
+)
+
+
 def cut_sections(
     df: DataFrame,
     layout: Sequence[Section],
@@ -122,6 +129,8 @@ def cut_sections(
     instead of re-evaluating them inside the lambdas.
     """
     layout = check_layout(layout)
+    if not layout:
+        return df.withColumn(out, F.array().cast(SECTIONS_DDL))
     cells_c = F.col(cells)
     last_c = F.col(last_row)
     merged_names = [f"__merged_{k}" for k in range(len(layout))]

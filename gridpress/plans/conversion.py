@@ -33,7 +33,10 @@ FILE_KEEP = ("path", "modificationTime", "length")
 
 
 def layout_bbox(layout: Sequence[Section]) -> tuple[int, int, int, int]:
-    """Smallest rectangle (min_row, max_row, min_col, max_col) covering a layout."""
+    """Smallest rectangle (min_row, max_row, min_col, max_col) covering a
+    layout; an empty layout covers nothing."""
+    if not layout:
+        return (1, 0, 1, 0)
     return (
         min(s.min_row for s in layout),
         max(s.max_row for s in layout),

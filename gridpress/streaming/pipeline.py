@@ -34,6 +34,7 @@ class PipelineSettings:
     dest_path: str
     ledger_table: str
     worksheet_name: str = "Database"
+    # None means the fallback layout; an empty layout gives an empty report body
     layout: Sequence[Section] | None = None
     checkpoint_path: str | None = None
     max_files_per_trigger: int | None = None
@@ -108,7 +109,7 @@ def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
     problems = s.problems()
     if problems:
         raise ValueError(f"refusing to start: {problems[0]}")
-    layout = check_layout(s.layout or FALLBACK_LAYOUT)
+    layout = check_layout(FALLBACK_LAYOUT if s.layout is None else s.layout)
 
     ledger = create_ledger(spark, s.ledger_table, s.ledger_location)
     if s.record_sheet:

@@ -103,3 +103,9 @@ def test_fallback_body_and_title_escaping(spark):
 def test_bad_layouts_are_rejected(layout):
     with pytest.raises(LayoutError):
         check_layout(layout)
+
+
+def test_empty_layout_gives_an_empty_body(spark):
+    df = spark.createDataFrame([("b", [(1, 1, "x")], 1)], CELLS)
+    row = cut_sections(df, ()).select(document_body("sections").alias("b")).first()
+    assert row.b == ""
