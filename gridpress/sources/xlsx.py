@@ -328,6 +328,8 @@ class Workbook:
                 stamp = stamp.replace(microsecond=round(stamp.microsecond, -3) % 1_000_000)
                 return Cell(row, col, "datetime", str(stamp), None, stamp)
             fmt = styles[style] if 0 <= style < len(styles) else "plain"
+            if not v.strip():
+                return Cell(row, col, "absent", None)
             try:
                 return _number_cell(row, col, v, fmt, date1904)
             except ValueError:

@@ -25,7 +25,8 @@ VALUES = (
     '<c r="D2" t="s"><v>0</v></c><c r="E2" t="s"><v>1</v></c><c r="F2" t="inlineStr"><is><t xml:space="preserve">  padded  </t></is></c>'
     '<c r="G2" t="s"><v>2</v></c></row>'
     '<row r="3"><c r="A3"><f>1+1</f><v>2</v></c><c r="B3" t="str"><f>UPPER("a")</f><v>A</v></c>'
-    '<c r="C3" t="e"><f>1/0</f><v>#DIV/0!</v></c><c r="D3"><f>NOW()</f></c><c r="E3" s="1"/></row>'
+    '<c r="C3" t="e"><f>1/0</f><v>#DIV/0!</v></c><c r="D3"><f>NOW()</f></c><c r="E3" s="1"/>'
+    '<c r="F3"><v></v></c></row>'
 )
 SHARED = [
     "<si><t>plain</t></si>",
@@ -44,6 +45,7 @@ def test_value_kinds_and_printed_text():
         (2, 4): ("string", "plain"), (2, 5): ("string", "rich text"), (2, 6): ("string", "  padded  "),
         (2, 7): ("string", "Ölprobe 試料 <&>"),
         (3, 1): ("int", "2"), (3, 2): ("string", "A"), (3, 3): ("error", "#DIV/0!"), (3, 4): ("absent", None),
+        (3, 6): ("absent", None),
     }
     assert {k: (c.kind, c.text) for k, c in cells.items()} == want
     assert cells[(2, 1)].num == 0.0 and cells[(2, 2)].num == 1.0
