@@ -8,9 +8,12 @@ Spark's JVM with higher-order array functions on one row per workbook:
 * cells are first narrowed to the layout's rectangles, so the array handed
   to the lambdas is bounded by the layout, not by the sheet;
 * each grid is stored row-major as a flat ``texts`` array with its shape
-  (``n_rows``, ``n_cols``), built by sorting the sparse cells together with
-  one filler per position and keeping the first entry per position, which
-  costs O(n log n) rather than one array scan per position.
+  (``n_rows``, ``n_cols``), built by sorting packed bigint keys of the
+  sparse cells together with one filler per position and keeping the first
+  key per position, which costs O(n log n) rather than one array scan per
+  position. The cells and keys are computed in their own projections and
+  referenced twice, so Spark keeps them materialised instead of
+  re-evaluating them inside the lambdas.
 
 The per-workbook cell arrays come from one aggregation keyed by book, whose
 map-side partial aggregation keeps even a very large sheet's ``last_row``
@@ -52,52 +55,73 @@ def _n_rows(s: Section, last_row: Column, pad_rows: bool) -> Column:
     return F.coalesce(F.greatest(end - F.lit(s.min_row) + 1, F.lit(0)), F.lit(0)).cast("int")
 
 
-def _merged_entries(s: Section, cells: Column, last_row: Column, pad_rows: bool) -> Column:
-    """Sorted array of (idx, pri, text): the section's cells (pri 0) and one
-    filler per grid position (pri 1), so the first entry per idx is the cell
-    when one exists."""
-    n_cols = s.n_cols
+# Bits of a sort key that hold the index of a cell in the section's array.
+_INDEX_BITS = 24
+_INDEX_MASK = (1 << _INDEX_BITS) - 1
+
+
+def _inside(s: Section, cells: Column, last_row: Column, pad_rows: bool) -> Column:
+    """The section's cells: those of ``cells`` inside its grid."""
     end = _end_row(s, last_row, pad_rows)
-    n = _n_rows(s, last_row, pad_rows) * F.lit(n_cols)
-    inside = F.filter(
+    return F.filter(
         F.coalesce(cells, F.array().cast(cells_type_ddl())),
         lambda x: x["row"].between(F.lit(s.min_row), end)
         & x["col"].between(F.lit(s.min_col), F.lit(s.max_col)),
     )
-    entries = F.transform(
+
+
+def _sorted_keys(s: Section, inside: Column, last_row: Column, pad_rows: bool) -> Column:
+    """Sorted bigint keys, one per cell and one filler per grid position.
+
+    A key packs the position (row-major index), a priority bit (0 for a
+    cell, 1 for a filler) and the cell's index in ``inside``, so the first
+    key per position is the cell when one exists. Sorting plain bigints is
+    much cheaper than sorting structs.
+    """
+    n_cols = s.n_cols
+    n = _n_rows(s, last_row, pad_rows) * F.lit(n_cols)
+    cell_keys = F.transform(
         inside,
-        lambda x: F.struct(
-            ((x["row"] - s.min_row) * n_cols + (x["col"] - s.min_col)).alias("idx"),
-            F.lit(0).alias("pri"),
-            x["text"].alias("text"),
-        ),
+        lambda x, j: F.shiftleft(
+            ((x["row"] - s.min_row) * n_cols + (x["col"] - s.min_col)).cast("bigint") * 2, _INDEX_BITS
+        )
+        + j,
     )
-    fillers = F.when(
+    filler_keys = F.when(
         n > 0,
         F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.struct(
-                i.alias("idx"), F.lit(1).alias("pri"), F.lit(None).cast("string").alias("text")
-            ),
+            F.sequence(F.lit(0), n - 1), lambda i: F.shiftleft(i.cast("bigint") * 2 + 1, _INDEX_BITS)
         ),
-    ).otherwise(F.array().cast("array<struct<idx:int,pri:int,text:string>>"))
-    return F.array_sort(F.concat(entries, fillers))
+    ).otherwise(F.array().cast("array<bigint>"))
+    return F.array_sort(F.concat(cell_keys, filler_keys))
 
 
-def _dense_texts(merged: Column) -> Column:
-    """Keep the first entry per position of a sorted merged array."""
-    shifted = F.concat(
-        F.array(F.lit(None).cast("struct<idx:int,pri:int,text:string>")), merged
-    )
-    flagged = F.zip_with(
-        merged,
-        shifted,
-        lambda cur, prev: F.struct(
-            (cur.isNotNull() & (prev.isNull() | (prev["idx"] != cur["idx"]))).alias("keep"),
-            cur["text"].alias("text"),
+def _key_position(k: Column) -> Column:
+    return F.shiftright(k, _INDEX_BITS + 1)
+
+
+def _key_is_cell(k: Column) -> Column:
+    return F.shiftright(k, _INDEX_BITS).bitwiseAND(1) == 0
+
+
+def _key_index(k: Column) -> Column:
+    return k.bitwiseAND(F.lit(_INDEX_MASK)).cast("int")
+
+
+def _dense_texts(keys: Column, inside: Column) -> Column:
+    """Texts of the first key per position, row-major, null for fillers."""
+    shifted = F.concat(F.array(F.lit(None).cast("bigint")), keys)
+    kept = F.filter(
+        F.zip_with(
+            keys,
+            shifted,
+            lambda cur, prev: F.when(
+                cur.isNotNull() & (prev.isNull() | (_key_position(prev) != _key_position(cur))), cur
+            ),
         ),
+        lambda k: k.isNotNull(),
     )
-    return F.transform(F.filter(flagged, lambda k: k["keep"]), lambda k: k["text"])
+    return F.transform(kept, lambda k: F.when(_key_is_cell(k), inside[_key_index(k)]["text"]))
 
 
 def cells_type_ddl() -> str:
@@ -124,21 +148,23 @@ def cut_sections(
     Each struct holds ``ordinal``, ``title``, ``page_break``, ``min_row``,
     ``min_col``, ``n_rows``, ``n_cols`` and ``texts`` (row-major, null where
     no cell). ``cells`` is an array of (row, col, text) structs; repeated
-    copies of a cell are harmless. The merged arrays are computed in their
-    own projection and referenced twice, so Spark keeps them materialised
-    instead of re-evaluating them inside the lambdas.
+    copies of a cell are harmless. A section holds at most 2**24 cells.
     """
     layout = check_layout(layout)
     if not layout:
         return df.withColumn(out, F.array().cast(SECTIONS_DDL))
     cells_c = F.col(cells)
     last_c = F.col(last_row)
-    merged_names = [f"__merged_{k}" for k in range(len(layout))]
-    staged = df.select(
+    inside_names = [f"__inside_{k}" for k in range(len(layout))]
+    key_names = [f"__keys_{k}" for k in range(len(layout))]
+    with_inside = df.select(
+        "*", *[_inside(s, cells_c, last_c, pad_rows).alias(m) for s, m in zip(layout, inside_names)]
+    )
+    with_keys = with_inside.select(
         "*",
         *[
-            _merged_entries(s, cells_c, last_c, pad_rows).alias(m)
-            for s, m in zip(layout, merged_names)
+            _sorted_keys(s, F.col(i), last_c, pad_rows).alias(k)
+            for s, i, k in zip(layout, inside_names, key_names)
         ],
     )
     structs = [
@@ -150,16 +176,26 @@ def cut_sections(
             F.lit(s.min_col).alias("min_col"),
             _n_rows(s, last_c, pad_rows).alias("n_rows"),
             F.lit(s.n_cols).alias("n_cols"),
-            _dense_texts(F.col(m)).alias("texts"),
+            _dense_texts(F.col(k), F.col(i)).alias("texts"),
         )
-        for s, m in zip(layout, merged_names)
+        for s, i, k in zip(layout, inside_names, key_names)
     ]
-    return staged.withColumn(out, F.array(*structs)).drop(*merged_names)
+    return with_keys.withColumn(out, F.array(*structs)).drop(*inside_names, *key_names)
+
+
+def explode_sections(df: DataFrame, keys: Sequence[str], sections: str = "sections") -> DataFrame:
+    """One row per section: ``keys`` and the section struct ``s``.
+
+    The outer generator is used on purpose: for a plain explode Spark infers
+    a non-empty filter on the array and pushes it, with the whole section
+    computation inlined, below the join, which evaluates every cut twice.
+    """
+    return df.select(*keys, F.explode_outer(F.col(sections)).alias("s")).where(F.col("s").isNotNull())
 
 
 def explode_positions(df: DataFrame, keys: Sequence[str], sections: str = "sections") -> DataFrame:
     """Flat position table: keys, ordinal, title, row, col, text."""
-    one = df.select(*keys, F.explode(F.col(sections)).alias("s"))
+    one = explode_sections(df, keys, sections)
     return one.select(
         *keys,
         F.col("s.ordinal").alias("ordinal"),
@@ -167,8 +203,8 @@ def explode_positions(df: DataFrame, keys: Sequence[str], sections: str = "secti
         F.col("s.min_row").alias("min_row"),
         F.col("s.min_col").alias("min_col"),
         F.col("s.n_cols").alias("n_cols"),
-        F.posexplode(F.col("s.texts")).alias("pos", "text"),
-    ).select(
+        F.posexplode_outer(F.col("s.texts")).alias("pos", "text"),
+    ).where(F.col("pos").isNotNull()).select(
         *keys,
         "ordinal",
         "title",

@@ -26,7 +26,7 @@ from gridpress.operators import sheets as sheet_ops
 from gridpress.operators.html import document_body, document_html, first_row_columns, section_markup
 from gridpress.operators.layouts import FALLBACK_LAYOUT, LayoutError, Section, check_layout, load_layout
 from gridpress.operators.pdf import render_pdfs
-from gridpress.operators.sections import cut_sections, explode_positions, in_any_section
+from gridpress.operators.sections import cut_sections, explode_positions, explode_sections, in_any_section
 from gridpress.session import fresh_dir
 from gridpress.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def fallback_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_section(cut: DataFrame) -> DataFrame:
-    return cut.select("book_id", F.explode("sections").alias("s"))
+    return explode_sections(cut, ["book_id"])
 
 
 def column_widths(spark: SparkSession, tables_dir: str, layout: str = "standard") -> DataFrame:

@@ -26,3 +26,9 @@ def test_section_jobs_shuffle_cells_once(spark, sf001):
     p = plan(sheet_reports.document_reports(spark, sf001))
     cell_exchanges = [line for line in p.split("\n") if "Exchange hashpartitioning(book_id" in line]
     assert len(cell_exchanges) <= 2
+
+
+def test_each_section_is_sorted_once(spark, sf001):
+    for job, sections in ((sheet_reports.extract_sections, 4), (sheet_reports.document_reports, 2)):
+        optimized = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("array_sort") == sections
