@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpress.functions import record_id
+from gridpress.session import LISTING_THRESHOLD_CONF, session_conf
 from gridpress.sinks.files import Mount
 from gridpress.sources.files import stream_files, workbooks_only
 from gridpress.sources.workbooks import workbook_cells
@@ -40,14 +41,16 @@ def stream_workbook_cells(
 ) -> DataFrame:
     """Append the cells of every new workbook to the table at ``out`` and
     return the table once the backlog is processed."""
-    query = (
-        cell_stream(spark, source, max_files_per_trigger, mount)
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    threshold = str(max_files_per_trigger or 10_000)
+    with session_conf(spark, LISTING_THRESHOLD_CONF, threshold):
+        query = (
+            cell_stream(spark, source, max_files_per_trigger, mount)
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.parquet(out)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridpress.operators.layouts import FALLBACK_LAYOUT, Section, check_layout
 from gridpress.plans.conversion import convert_workbooks, ledger_rows
-from gridpress.session import local_path
+from gridpress.session import LISTING_THRESHOLD_CONF, local_path, session_conf
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import append_once, create_ledger, evolve_ledger, read_ledger
 from gridpress.sources.files import stream_files, workbooks_only
@@ -45,6 +45,11 @@ class PipelineSettings:
     naming: str = "stem"
     record_sheet: bool = False
     adopt_ledger: bool = False
+    # A micro-batch's files are listed again when its plan is built; up to
+    # this many are listed on the driver, more by a Spark job. None means the
+    # batch bound (max_files_per_trigger, else 10,000), which suits mounted
+    # volumes; lower it for object stores with slow per-file calls.
+    listing_threshold: int | None = None
 
     def problems(self) -> list[str]:
         out = []
@@ -129,13 +134,15 @@ def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
         append_once(spark, table, batch, batch_id, commits_dir)
 
     rows = conversion_stream(spark, s, layout, known)
-    query = (
-        rows.writeStream.foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    threshold = s.listing_threshold or s.max_files_per_trigger or 10_000
+    with session_conf(spark, LISTING_THRESHOLD_CONF, str(threshold)):
+        query = (
+            rows.writeStream.foreachBatch(append)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return read_ledger(spark, table)
 
 
