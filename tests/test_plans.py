@@ -32,3 +32,25 @@ def test_each_section_is_sorted_once(spark, sf001):
     for job, sections in ((sheet_reports.extract_sections, 4), (sheet_reports.document_reports, 2)):
         optimized = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert optimized.count("array_sort") == sections
+
+
+def test_bucketed_cell_table_needs_no_shuffle_per_book(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from gridpress.operators import cells as cell_ops
+    from gridpress.operators.layouts import STANDARD_LAYOUT
+    from gridpress.sinks.cells import write_cell_table
+    from gridpress.sources.tables import read_table
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        location = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cells"
+        table = write_cell_table(read_table(spark, sf001, "sheet_cells"), "cells_bucketed", 8, f"file:{location}")
+        arrays = cell_ops.sheet_cell_arrays(table.where(F.col("sheet") == "Database"), STANDARD_LAYOUT)
+        assert "Exchange" not in plan(arrays)
+        assert "Exchange" in plan(cell_ops.sheet_cell_arrays(read_table(spark, sf001, "sheet_cells"), STANDARD_LAYOUT))
+        assert arrays.count() == read_table(spark, sf001, "sheet_cells").where(F.col("sheet") == "Database").select("book_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
