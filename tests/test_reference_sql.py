@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+import os
+from pathlib import Path
+
 from gridpress.plans import ledger_reports, reference_sql, sheet_reports
 from oracle import assert_same_rows
 
+
+def folder_of(name: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
 SHEET_JOBS = [
     "extract_range", "extract_range_padded", "extract_sections", "fallback_layout", "column_widths",
     "section_fill", "uncovered_cells", "section_html", "empty_sections", "document_reports",
@@ -26,18 +33,14 @@ LEDGER_JOBS = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", SHEET_JOBS)
 def test_sheet_jobs(spark, job, folder):
-    from conftest import data_root
-
-    d = str(data_root() / folder)
+    d = folder_of(folder)
     assert_same_rows(getattr(sheet_reports, job)(spark, d), reference_sql(job), d)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", LEDGER_JOBS)
 def test_ledger_jobs(spark, job, folder):
-    from conftest import data_root
-
-    d = str(data_root() / folder)
+    d = folder_of(folder)
     assert_same_rows(getattr(ledger_reports, job)(spark, d), reference_sql(job), d)
 
 
