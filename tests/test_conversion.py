@@ -168,3 +168,30 @@ def test_adopting_a_ledger_skips_known_paths_before_converting(spark):
     assert sorted(r.path for r in rows) == ["file:/landing/site/known.xlsx", "file:/landing/site/new.xlsx"]
     assert [r.id for r in rows if r.path.endswith("known.xlsx")] == ["old"]
     assert sorted(os.listdir(os.path.join(root, "out"))) == ["checkpoints", "new.pdf"]
+
+
+def test_running_totals_continue_after_a_restart(spark, sf001):
+    from gridpress.sources.tables import read_table
+    from gridpress.streaming.aggregates import (
+        LEDGER_STREAM_SCHEMA,
+        ledger_status_totals,
+        run_totals,
+        stream_parquet,
+    )
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ledger = read_table(spark, sf001, "conversion_ledger")
+    first, second = ledger.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(f"{root}/in/part=1")
+    totals = ledger_status_totals(stream_parquet(spark, f"{root}/in", LEDGER_STREAM_SCHEMA))
+    run_totals(totals, f"{root}/out", f"{root}/checkpoint")
+    second.write.parquet(f"{root}/in/part=2")
+    totals = ledger_status_totals(stream_parquet(spark, f"{root}/in", LEDGER_STREAM_SCHEMA))
+    got = {r.status: (r.rows, r.bytes) for r in run_totals(totals, f"{root}/out", f"{root}/checkpoint").collect()}
+    want = {
+        r.status: (r.rows, r.bytes)
+        for r in ledger.groupBy(
+            F.when(F.col("dest_path").isNotNull(), "converted").otherwise("failed").alias("status")
+        ).agg(F.count(F.lit(1)).alias("rows"), F.sum("length").alias("bytes")).collect()
+    }
+    assert got == want
