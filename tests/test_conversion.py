@@ -195,3 +195,25 @@ def test_running_totals_continue_after_a_restart(spark, sf001):
         ).agg(F.count(F.lit(1)).alias("rows"), F.sum("length").alias("bytes")).collect()
     }
     assert got == want
+
+
+def test_replayed_batch_is_appended_once(spark):
+    from gridpress.sinks.ledger import _write_marker, append_once
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    create_ledger(spark, "ledger_replay", f"file:{root}/ledger")
+    schema = "id string, path string, modificationTime timestamp, dest_path string, length bigint, error string"
+    batch = spark.createDataFrame(
+        [("a", "p/a", T0, "/o/a.pdf", 1, None), ("b", "p/b", T0, None, 2, "corrupt_workbook: x")], schema
+    )
+    commits = f"file:{root}/commits"
+    append_once(spark, "ledger_replay", batch, 0, commits)
+    append_once(spark, "ledger_replay", batch, 0, commits)  # a finished batch replayed: skipped
+    assert read_ledger(spark, "ledger_replay").count() == 2
+    # a batch whose append half-happened before a crash: only the missing id is added
+    append_rows(spark, "ledger_replay", batch.where(F.col("id") == "a").withColumn("id", F.lit("c")))
+    _write_marker(spark, f"{commits}/1.started")
+    replay = batch.withColumn("id", F.when(F.col("id") == "a", "c").otherwise("d"))
+    append_once(spark, "ledger_replay", replay, 1, commits)
+    ids = sorted(r.id for r in read_ledger(spark, "ledger_replay").collect())
+    assert ids == ["a", "b", "c", "d"]
