@@ -217,3 +217,14 @@ def test_replayed_batch_is_appended_once(spark):
     append_once(spark, "ledger_replay", replay, 1, commits)
     ids = sorted(r.id for r in read_ledger(spark, "ledger_replay").collect())
     assert ids == ["a", "b", "c", "d"]
+
+
+def test_id_naming_keeps_same_stems_apart(spark):
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = spark.createDataFrame(rows(("file:/x/a.xlsx", GOOD), ("file:/y/a.xlsm", GOOD)), SCHEMA)
+    mount = Mount("/o", out_dir)
+    stem = convert_workbooks(files, STANDARD_LAYOUT, "/o", mount=mount).collect()
+    assert {r.dest_path for r in stem} == {"/o/a.pdf"}
+    by_id = convert_workbooks(files, STANDARD_LAYOUT, "/o", mount=mount, naming="id").collect()
+    assert sorted(r.dest_path for r in by_id) == sorted(f"/o/a-{r.id}.pdf" for r in by_id)
+    assert len({r.dest_path for r in by_id}) == 2
