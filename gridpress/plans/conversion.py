@@ -77,7 +77,7 @@ def with_destination(df: DataFrame, dest_folder: str, naming: str = "stem") -> D
     """
     dest = output_path("path", dest_folder)
     if naming == "id":
-        dest = F.regexp_replace(dest, r"\.pdf$", "") + F.lit("-") + F.col("id") + F.lit(".pdf")
+        dest = F.concat(F.regexp_replace(dest, r"\.pdf$", ""), F.lit("-"), F.col("id"), F.lit(".pdf"))
     elif naming != "stem":
         raise ValueError("naming must be 'stem' or 'id'")
     return df.withColumn("dest_path", dest)
