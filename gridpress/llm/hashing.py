@@ -8,7 +8,7 @@ on the words, never on their place in a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_NO_LETTER = _SPACE.copy()
+_NO_LETTER[[i for i in range(128) if not chr(i).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -90,37 +92,81 @@ class Words:
         return mix(_range_hashes(self.hashes, _WORD_POWERS, starts, ends) + (ends - starts).astype(np.uint64))
 
 
-def word_blocks(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Split an Arrow string column into words, block by block.
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut an Arrow string column into blocks of whole texts.
 
-    Null texts have no words. ``lower`` maps A-Z to a-z and leaves every
-    other character alone.
+    Gives the number of the block's first text, its bytes, and the texts'
+    bounds among them. A null text is empty.
     """
-    texts = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
     if texts.null_count:
-        texts = texts.fill_null(b"")
-        offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    buffer = texts.buffers()[2]
+        texts = texts.fill_null("")
+    texts = texts.cast(pa.large_binary())
+    if not len(texts):
+        return
+    _, bounds, buffer = texts.buffers()
+    offsets = np.frombuffer(bounds, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     whole = np.frombuffer(buffer, dtype=np.uint8) if buffer is not None else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        data = whole[offsets[first] : offsets[last]]
+        yield first, whole[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        first = last
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings data[start:end]."""
+    return mix(_range_hashes(data.astype(np.uint64) + np.uint64(1), _BYTE_POWERS, starts, ends))
+
+
+def word_blocks(texts: pa.Array, lower: bool = False, letters: bool = False) -> Iterator[Words]:
+    """Split an Arrow string column into words, block by block.
+
+    Null texts have no words. ``lower`` maps A-Z to a-z and leaves every
+    other character alone. ``letters`` lets ASCII punctuation end words too.
+    """
+    gap = _NO_LETTER if letters else _SPACE
+    for first, data, cuts in text_blocks(texts):
         if lower:
             data = _LOWER[data]
-        cuts = offsets[first : last + 1] - offsets[first]
-        inside = np.zeros(len(data) + 1, dtype=bool)
-        np.logical_not(_SPACE[data], out=inside[:-1])
-        begins = inside[:-1].copy()
-        begins[1:] &= ~inside[:-2]
+        inside = ~gap[data]
+        begins, stops = inside.copy(), inside.copy()
+        begins[1:] &= ~inside[:-1]
+        stops[:-1] &= ~inside[1:]
         heads = cuts[:-1][cuts[:-1] < len(data)]
         begins[heads] = inside[heads]
-        stops = inside[:-1] & ~inside[1:]
         tails = cuts[1:][cuts[1:] > 0] - 1
         stops[tails] = inside[tails]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        hashes = mix(_range_hashes(data.astype(np.uint64) + np.uint64(1), _BYTE_POWERS, starts, ends))
-        yield Words(first, data, starts, ends, np.searchsorted(starts, cuts), hashes)
-        first = last
+        yield Words(first, data, starts, ends, np.searchsorted(starts, cuts), byte_hashes(data, starts, ends))
+
+
+class SpanMemory:
+    """Remembers what was worked out for byte strings seen before.
+
+    ``work`` gets a list of new byte strings and returns one result row for
+    each. Rows are numbered; ``rows`` gives the number for every hash of a
+    block. Past ``limit`` strings the memory starts anew, so it stays small
+    whatever the corpus holds.
+    """
+
+    def __init__(self, work: Callable[[list[bytes]], None], limit: int = 400_000) -> None:
+        self.work, self.limit = work, limit
+        self.known: dict[int, int] = {}
+
+    def full(self) -> bool:
+        return len(self.known) > self.limit
+
+    def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        keys, at, back = np.unique(hashes, return_index=True, return_inverse=True)
+        found = [self.known.get(k, -1) for k in keys.tolist()]
+        rows = np.array(found, dtype=np.int64)
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            raw = data.tobytes()
+            self.work([raw[s:e] for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
+            rows[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(keys[new].tolist(), rows[new].tolist(), strict=True))
+        return rows[back]

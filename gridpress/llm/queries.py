@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpress.llm import mixing, quality, sharding
+from gridpress.llm import mixing, near_duplicates, quality, sharding, token_counts, token_files
+from gridpress.llm import repeated_passages as passages
 from gridpress.llm.columns import word_count
+from gridpress.llm.encoding import tokenizer_path
+from gridpress.session import fresh_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +52,28 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 13-word windows of earlier ones."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return passages.remove_repeated(docs, 13).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of documents whose 3-word shingles agree by 85 percent or more."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    found = near_duplicates.near_duplicates(docs, near_duplicates.Similarity(words=3, percent=85))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document in freshly written token files."""
+    path = fresh_dir(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), path, tokenizer_path())
+    return token_files.read_token_files(spark, path)
+
+
+def context_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens kept, and documents that fit, for every context limit; one row per length."""
+    return token_counts.context_limits(token_counts.length_histogram(_documents(spark, folder), tokenizer_path()))
