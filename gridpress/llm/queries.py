@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpress.llm import mixing, near_duplicates, quality, sharding, token_counts, token_files
+from gridpress.llm import (
+    decontamination,
+    languages,
+    licences,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    token_counts,
+    token_files,
+)
 from gridpress.llm import repeated_passages as passages
 from gridpress.llm.columns import word_count
 from gridpress.llm.encoding import tokenizer_path
@@ -77,3 +87,23 @@ def token_files_read_back(spark: SparkSession, folder: str) -> DataFrame:
 def context_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens kept, and documents that fit, for every context limit; one row per length."""
     return token_counts.context_limits(token_counts.length_histogram(_documents(spark, folder), tokenizer_path()))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold items of ``<folder>/benchmark.parquet``: one row per document and item."""
+    return decontamination.contaminated_passages(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.predict_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence texts and notices in documents: one row per document, unit and licence."""
+    return licences.scan_licences(_documents(spark, folder))
