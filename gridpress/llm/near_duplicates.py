@@ -20,9 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridpress.llm.columns import fresh_name
 from gridpress.llm.components import connected_components
 from gridpress.llm.hashing import Words, mix, word_blocks
 from gridpress.llm.tables import stored
@@ -244,3 +245,22 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     columns = ["doc_id", "text_key", "n_shingles", "component_id"]
     found = worded.join(groups, ["p1", "p2"]).select(*columns).union(lone.select(*columns))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    The document with the smallest doc_id stays. Of rows that agree in
+    doc_id and text one stays, also where doc_id is null.
+    """
+    found = near_duplicates(docs.select("doc_id", "text"), like)
+    key, turn = fresh_name(docs, "_text_key"), fresh_name(docs, "_turn")
+    gone = found.where(~F.col("kept")).select("doc_id", F.col("text_key").alias(key)).distinct()
+    same = Window.partitionBy("doc_id", key).orderBy(F.lit(1))
+    return (
+        docs.withColumn(key, F.xxhash64("text"))
+        .join(gone, ["doc_id", key], "left_anti")
+        .withColumn(turn, F.row_number().over(same))
+        .where(F.col(turn) == 1)
+        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridpress.llm.columns import fresh_name, words
 
 SYMBOL_PATTERN = r"[#*$%&|<>]"
+HAS_WORD = r"[^\x20\x09-\x0D]"
 
 #: Phrases of page furniture: short lines holding one are not content.
 BOILERPLATE = (
@@ -81,8 +82,12 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str =
     step = docs.select(*own, words(body).alias(w), F.split(body, "\n").alias(lines))
     at = F.col(w)
     verdicts = F.transform(
-        F.filter(F.col(lines), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-        lambda line: F.struct(line.alias("line"), line_fails(line, rules).alias("fails")),
+        F.col(lines),
+        lambda line: F.struct(
+            line.alias("line"),
+            line.rlike(HAS_WORD).alias("worded"),
+            (line.rlike(HAS_WORD) & line_fails(line, rules)).alias("fails"),
+        ),
     )
     step = step.select(
         *own,
@@ -110,19 +115,22 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str =
     step = step.select(*own, n, chars, judged, F.sort_array(repeated["i"]).alias(starts))
     at, row = F.col(starts), F.col(judged)
     covered = _sum(F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3)))))
+    worded = F.filter(row, lambda x: x["worded"])["line"]
     passed = F.filter(row, lambda x: ~x["fails"])["line"]
+    # As the output of a generator, so that a filter on the verdict is not
+    # moved below, where it would compute every array anew per element.
     step = step.select(
         *own,
-        F.struct(
+        F.explode_outer(F.array(F.struct(
             F.col(n).alias("n_words"),
             F.col(chars).alias("word_chars"),
             F.regexp_count(body, F.lit(SYMBOL_PATTERN)).cast("long").alias("n_symbols"),
-            (F.size(row) - F.size(F.array_distinct(row["line"]))).cast("long").alias("n_dup_lines"),
+            (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
             covered.alias("n_repeat_words"),
             _sum(F.transform(row, lambda x: F.length(x["line"]))).alias("line_chars"),
             _sum(F.transform(row, lambda x: F.when(x["fails"], F.length(x["line"])).otherwise(0))).alias("lost_chars"),
             F.array_join(passed, "\n").alias("clean_text"),
-        ).alias(name),
+        ))).alias(name),
     )
     q = F.col(name)
     failed = (q["n_words"] < rules.min_words) | (

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpress.llm.hashing import Words, word_blocks
-from gridpress.llm.tables import stored
+from gridpress.llm.tables import Workspace
 from gridpress.session import ship_package
 
 #: Words of an anchor. Shorter ones repeat by chance, longer ones give more paths.
@@ -108,12 +108,13 @@ def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
     other.
     """
     ship_package(docs.sparkSession)
+    space = Workspace(docs.sparkSession, "repeated-spans")
     known = docs.where("doc_id is not null")
-    anchors = stored(known.select("doc_id", "text").mapInArrow(_anchors(k), "anchor long, doc_id long"), "anchors")
-    repeated = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated")
-    marks = stored(anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks")), "marks")
+    anchors = space.store(known.select("doc_id", "text").mapInArrow(_anchors(k), "anchor long, doc_id long"), "anchors")
+    repeated = space.store(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeated")
+    marks = space.store(anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("marks")), "marks")
     texts = known.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    paths = stored(
+    paths = space.store(
         texts.join(marks, "doc_id")
         .select("doc_id", "text_key", "text", "marks")
         .mapInArrow(
@@ -121,7 +122,8 @@ def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
         ),
         "paths",
     )
-    sources = stored(paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("source_id")), "sources")
+    space.drop("anchors", "repeated", "marks")
+    sources = space.store(paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("source_id")), "sources")
     traced = paths.join(sources, ["anchor", "path"])
     whole = traced.where("source_id < doc_id").select(
         "doc_id", "text_key", "start", F.size("windows").alias("n_windows"), "source_id"
@@ -129,7 +131,7 @@ def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
     # Where an anchor's paths differ, windows can still recur one by one. The
     # first holders of each path hold every window that there is.
     branching = sources.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    opened = stored(
+    opened = space.store(
         traced.where("source_id = doc_id")
         .join(branching, "anchor")
         .select("doc_id", "text_key", "start", "anchor", F.posexplode("windows").alias("i", "window"))
@@ -142,7 +144,9 @@ def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
         .where("source_id < doc_id")
         .select("doc_id", "text_key", "start", F.lit(1).alias("n_windows"), "source_id")
     )
-    return whole.union(single)
+    spans = space.store(whole.union(single), "spans")
+    space.drop("paths", "sources", "windows")
+    return spans
 
 
 def remove_repeated(docs: DataFrame, k: int = 13) -> DataFrame:
@@ -152,7 +156,7 @@ def remove_repeated(docs: DataFrame, k: int = 13) -> DataFrame:
     joined by one space) and kept_sha256 (lowercase hex of its UTF-8
     bytes). A null or empty text has no words and an empty kept_text.
     """
-    spans = stored(repeated_spans(docs, k), "spans")
+    spans = repeated_spans(docs, k)
     lists = spans.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", "n_windows")).alias("spans")
     ).select("doc_id", "text_key", F.col("spans.start").alias("starts"), F.col("spans.n_windows").alias("counts"))
