@@ -1,8 +1,9 @@
 """Encoding whole texts with a subword vocabulary, inside tasks.
 
 A byte-level vocabulary never joins what stands on both sides of a space
-that precedes a visible character, so a text can be cut there, each
-distinct piece encoded once, and the pieces' ids put together again. Words
+that precedes a visible character, or a letter with the punctuation after
+it. So a text can be cut there, each distinct piece encoded once, and the
+pieces' ids put together again. Words
 repeat, which makes this many times faster than encoding text by text, and
 gives the same ids.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True
 _VISIBLE[0xC3:0xF5] = True
 _VISIBLE[[0xE1, 0xE2, 0xE3]] = False
+_LETTER, _PUNCTUATION = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[i for i in range(128) if chr(i).isalpha()]] = True
+_PUNCTUATION[[i for i in range(0x21, 0x7F) if not chr(i).isalnum()]] = True
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -40,6 +45,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.reset()
 
     def reset(self) -> None:
@@ -49,10 +55,10 @@ class Encoder:
         self.pieces = 0
 
     def encode_pieces(self, pieces: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)
         ids = [e.ids for e in encoded]
         counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(counts.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), dtype=np.uint32, count=int(counts.sum()))
         used, self.pieces = self.pieces, self.pieces + len(ids)
         end = self.starts[used]
         while len(self.starts) <= self.pieces:
@@ -68,10 +74,16 @@ class Encoder:
             if self.memory.full():
                 self.reset()
             begins = np.zeros(len(data) + 1, dtype=bool)
-            if len(data):
-                begins[1:-2] = (data[1:-1] == 32) & _VISIBLE[data[2:]] if len(data) > 2 else False
-                begins[cuts[:-1]] = True
-                begins[len(data)] = False
+            begins[1:-1] = _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+            begins[:-2] |= (data[:-1] == 32) & _VISIBLE[data[1:]]
+            text = data.tobytes()
+            for special in self.specials:
+                at = text.find(special)
+                while at >= 0:
+                    begins[at + 1 : at + len(special)] = False
+                    at = text.find(special, at + len(special))
+            begins[cuts[:-1]] = True
+            begins[-1] = False
             starts = np.flatnonzero(begins)
             ends = np.append(starts[1:], len(data)) if len(starts) else starts
             rows = self.memory.rows(data, starts, ends, byte_hashes(data, starts, ends)) if len(starts) else starts

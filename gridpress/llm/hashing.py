@@ -146,27 +146,34 @@ def word_blocks(texts: pa.Array, lower: bool = False, letters: bool = False) ->
 class SpanMemory:
     """Remembers what was worked out for byte strings seen before.
 
-    ``work`` gets a list of new byte strings and returns one result row for
-    each. Rows are numbered; ``rows`` gives the number for every hash of a
-    block. Past ``limit`` strings the memory starts anew, so it stays small
-    whatever the corpus holds.
+    ``work`` gets a list of new byte strings and appends one result row for
+    each. ``rows`` gives the row number for every hash of a block. The table
+    has one place per hash value; a newcomer takes its place over, and the
+    former string is worked out again if it returns. Past ``limit`` rows the
+    owner should start anew, so memory stays small whatever the corpus holds.
     """
 
-    def __init__(self, work: Callable[[list[bytes]], None], limit: int = 400_000) -> None:
-        self.work, self.limit = work, limit
-        self.known: dict[int, int] = {}
+    def __init__(self, work: Callable[[list[bytes]], None], limit: int = 1_000_000, bits: int = 22) -> None:
+        self.work, self.limit, self.count = work, limit, 0
+        self.places = np.uint64((1 << bits) - 1)
+        self.keys = np.zeros(1 << bits, dtype=np.uint64)
+        self.keys[0] = 1
+        self.values = np.zeros(1 << bits, dtype=np.int32)
 
     def full(self) -> bool:
-        return len(self.known) > self.limit
+        return self.count > self.limit
 
     def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        keys, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        found = [self.known.get(k, -1) for k in keys.tolist()]
-        rows = np.array(found, dtype=np.int64)
-        new = np.flatnonzero(rows < 0)
+        place = hashes & self.places
+        rows = self.values[place]
+        new = np.flatnonzero(self.keys[place] != hashes)
         if len(new):
-            raw = data.tobytes()
-            self.work([raw[s:e] for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
-            rows[new] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(keys[new].tolist(), rows[new].tolist(), strict=True))
-        return rows[back]
+            keys, at, back = np.unique(hashes[new], return_index=True, return_inverse=True)
+            raw, first = data.tobytes(), new[at]
+            self.work([raw[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
+            added = np.arange(self.count, self.count + len(keys), dtype=np.int32)
+            self.count += len(keys)
+            rows[new] = added[back]
+            self.keys[keys & self.places] = keys
+            self.values[keys & self.places] = added
+        return rows
