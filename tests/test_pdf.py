@@ -15,20 +15,15 @@ def section(title, rows, n_cols=2, page_break=False):
 
 
 def _strings(ops: bytes) -> list[str]:
-    """Literal strings shown with Tj, escapes resolved."""
-    out, i = [], 0
-    while True:
-        i = ops.find(b"(", i)
-        if i < 0:
-            return out
-        buf, i = bytearray(), i + 1
-        while ops[i : i + 1] != b")":
-            if ops[i : i + 1] == b"\\":
-                i += 1
-            buf += ops[i : i + 1]
-            i += 1
-        out.append(bytes(buf).decode("cp1252"))
-        i += 1
+    """Strings shown with Tj: literal ones with escapes resolved, and those
+    of the composite font by their UTF-16 codes."""
+    out = []
+    for literal, codes in re.findall(rb"(?:\(((?:\\.|[^\\)])*)\)|<([0-9a-f]+)>) Tj", ops, re.S):
+        if codes:
+            out.append(bytes.fromhex(codes.decode()).decode("utf-16-be"))
+        else:
+            out.append(re.sub(rb"\\(.)", rb"\1", literal, flags=re.S).decode("cp1252"))
+    return out
 
 
 def page_texts(pdf: bytes) -> list[list[str]]:
@@ -46,11 +41,14 @@ def test_cross_reference_table_points_at_objects():
     assert n == 1
 
 
-def test_text_round_trips_with_escaping_and_replacement():
-    pdf, _ = render_pdf([section("Title (1) \\", [["a(b)c", "試料"]])])
+def test_text_of_all_scripts_can_be_read_back():
+    pdf, _ = render_pdf([section("Title (1) \\", [["a(b)c", "試料 Ωж 🙂 (x)"]])])
     texts = page_texts(pdf)[0]
     assert texts[0] == "Title (1) \\"
-    assert "a(b)c" in texts and "??" in texts
+    assert "a(b)c" in texts and "試料 Ωж 🙂 (x)" in texts
+    # readers go by the font's own map: every code used stands for its character
+    maps = re.findall(rb"<([0-9a-f]+)> <([0-9a-f]+)>\n", zlib.decompress(re.findall(rb"stream\n(.*?)\nendstream", pdf, re.S)[-1]))
+    assert {bytes.fromhex(b.decode()).decode("utf-16-be") for a, b in maps if a == b} == set("試料 Ωж 🙂 (x)")
 
 
 def test_page_breaks_and_empty_sections():
