@@ -1,6 +1,6 @@
 -- Grid rows, first-row columns and column width per book and 'standard' section.
 WITH books AS (
-    SELECT DISTINCT book_id FROM decoded_books WHERE list_contains(sheet_names, 'Database')
+    SELECT DISTINCT book_id FROM decoded_books
 ), last AS (
     SELECT c.book_id, max(c."row") AS last_row
     FROM sheet_cells c JOIN books b USING (book_id) WHERE c.sheet = 'Database' GROUP BY c.book_id

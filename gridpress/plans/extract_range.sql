@@ -1,6 +1,6 @@
 -- Positions of C8:F50 on each book's 'Database' sheet, rows clipped at the sheet's last row.
 WITH books AS (
-    SELECT DISTINCT book_id FROM decoded_books WHERE list_contains(sheet_names, 'Database')
+    SELECT DISTINCT book_id FROM decoded_books
 ), cells AS (
     SELECT DISTINCT book_id, "row", col, text FROM sheet_cells WHERE sheet = 'Database'
 ), last AS (

@@ -1,6 +1,6 @@
 -- The default 'Data Table' section, A1:E20, cut from each book's 'Database' sheet.
 WITH books AS (
-    SELECT DISTINCT book_id FROM decoded_books WHERE list_contains(sheet_names, 'Database')
+    SELECT DISTINCT book_id FROM decoded_books
 ), cells AS (
     SELECT DISTINCT c.book_id, c."row", c.col, c.text
     FROM sheet_cells c JOIN books b USING (book_id) WHERE c.sheet = 'Database'

@@ -28,9 +28,10 @@ def seen_workbook_bytes(files: DataFrame) -> DataFrame:
 
 
 def decoded_books_frame(files: DataFrame) -> DataFrame:
-    """One row per seen workbook: its id, file facts, sheet names and error."""
-    decoded = read_workbooks(seen_workbook_bytes(files), sheet=None, bbox=(1, 0, 1, 0), keep=BOOK_KEEP)
-    return decoded.select(*BOOK_KEEP, "sheet_names", "error")
+    """One row per seen workbook: its id, file facts, sheet names, sheets with
+    typed cells, and error."""
+    decoded = read_workbooks(seen_workbook_bytes(files), keep=BOOK_KEEP)
+    return decoded.select(*BOOK_KEEP, "sheet_names", "sheets", "error")
 
 
 def cells_frame(files: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def cells_frame(files: DataFrame) -> DataFrame:
 
 
 def decode_landing_books(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sheet names of each workbook delivered to the landing folder."""
+    """Sheets and typed cells of each workbook delivered to the landing folder."""
     return decoded_books_frame(read_table(spark, tables_dir, "landing_files"))
 
 
@@ -50,8 +51,3 @@ def export_workbook_cells(spark: SparkSession, tables_dir: str, out: str | None
     """Decode every seen workbook of the folder into a written cell table."""
     cells = cells_frame(read_table(spark, tables_dir, "landing_files"))
     return write_table(cells, out or fresh_dir(spark, "workbook-cells"))
-
-
-def decode_failures(cells: DataFrame) -> DataFrame:
-    """Files of a decoded cell table that failed, with their error."""
-    return cells.where(F.col("error").isNotNull()).select("book_id", "path", "error")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpress.functions import record_id
 from gridpress.operators import files as file_ops
 from gridpress.operators import ledger as ledger_ops
 from gridpress.operators.layouts import Section
@@ -76,10 +77,9 @@ def retry_failed(
         .where(~F.col("converted"))
         .select("id", "path", "modificationTime")
     )
-    versions = files.select("path", "modificationTime", "length", "content").dropDuplicates(
-        ["path", "modificationTime"]
-    )
-    todo = failed.join(versions, on=["path", "modificationTime"], how="inner")
+    # only the bytes of versions to retry pass the step that drops repeats
+    versions = files.select("path", "modificationTime", "length", "content")
+    todo = failed.join(versions, on=["path", "modificationTime"], how="inner").dropDuplicates(["id"])
     return ledger_rows(convert_files(todo, layout, dest_folder, sheet, mount))
 
 
@@ -114,9 +114,9 @@ def merge_ledger(
         .dropDuplicates(["path", "modificationTime"])
     )
     fresh = ledger_rows(convert_files(versions, layout, dest_folder, sheet, mount))
-    kept = ledger_ops.dedupe_ledger(read_ledger(spark, table)).join(
-        fresh.select("id"), on="id", how="left_anti"
-    )
+    # ids follow from the file facts, so this branch converts nothing
+    fresh_ids = versions.select(record_id("modificationTime", "path").alias("id"))
+    kept = ledger_ops.dedupe_ledger(read_ledger(spark, table)).join(fresh_ids, on="id", how="left_anti")
     return replace_ledger(spark, table, fresh.unionByName(kept), folder)
 
 

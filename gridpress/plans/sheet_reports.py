@@ -47,10 +47,13 @@ def book_sections(
     """One row per book holding ``sheet``: ``book_id``, ``n_cells``,
     ``last_row`` and ``sections`` cut by ``layout``.
 
-    With ``require_cells`` only books with at least one cell on the sheet
-    are kept.
+    With ``require_cells`` a book counts if it has a cell on the sheet,
+    whatever its list of sheet names says.
     """
-    books = sheet_ops.books_with_sheet(decoded_books, sheet)
+    if require_cells:
+        books = decoded_books.select("book_id").distinct()
+    else:
+        books = sheet_ops.books_with_sheet(decoded_books, sheet)
     on_sheet = sheet_cells.where(F.col("sheet") == F.lit(sheet))
     arrays = cell_ops.sheet_cell_arrays(on_sheet, layout)
     joined = books.join(arrays, on="book_id", how="inner" if require_cells else "left")
@@ -147,11 +150,11 @@ def section_fill(spark: SparkSession, tables_dir: str, layout: str = "standard")
 def uncovered_cells(spark: SparkSession, tables_dir: str, layout: str = "standard") -> DataFrame:
     """Filled cells of the sheet outside every section of the layout."""
     books, cells, layouts = _tables(spark, tables_dir)
-    with_sheet = sheet_ops.books_with_sheet(books, DEFAULT_SHEET)
-    on_sheet = cells.where(F.col("sheet") == F.lit(DEFAULT_SHEET)).join(
-        with_sheet, on="book_id", how="left_semi"
-    )
-    return cell_ops.uncovered_cells(on_sheet, load_layout(layouts, layout))
+    on_sheet = cells.where(F.col("sheet") == F.lit(DEFAULT_SHEET))
+    # Repeats are dropped by whole position before the join by book, so that
+    # Spark can split the join where one book holds very many cells.
+    outside = cell_ops.uncovered_cells(on_sheet, load_layout(layouts, layout))
+    return outside.join(books.select("book_id").distinct(), on="book_id", how="left_semi")
 
 
 # ------------------------------------------------------------------ html

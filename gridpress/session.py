@@ -88,6 +88,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     into the shared folder and added with ``addPyFile``, so workers import
     it whatever their working directory. Defaults to this package.
     """
+    import io
     import zipfile
     from pathlib import Path
 
@@ -96,13 +97,16 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     key = (sc.applicationId, str(folder))
     if key in _SHIPPED:
         return
-    target = Path(local_path(fresh_dir(spark, f"py-{folder.name}")))
-    target.mkdir(parents=True, exist_ok=True)
-    archive = target / f"{folder.name}.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
         for path in sorted(folder.rglob("*")):
             if "__pycache__" in path.parts or path.is_dir():
                 continue
             z.write(path, Path(folder.name) / path.relative_to(folder))
-    sc.addPyFile(str(archive))
+    # through Hadoop's file systems, as the shared folder may be an object store
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{fresh_dir(spark, 'packages')}/{folder.name}.zip")
+    stream = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    stream.write(bytearray(packed.getvalue()))
+    stream.close()
+    sc.addPyFile(target.toString())
     _SHIPPED.add(key)

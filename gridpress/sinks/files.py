@@ -14,6 +14,7 @@ example ``/out/reports``) to where that volume is mounted locally.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gridpress.session import local_path, ship_package
 
+SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]+:/")
+
 
 @dataclass(frozen=True)
 class Mount:
@@ -93,6 +96,9 @@ def write_files(
                     errors.append(None)
                     continue
                 target = local_path(mount.to_physical(p) if mount else p)
+                if SCHEME.match(target):
+                    errors.append(f"write_failed: {p} is on no file system that executors mount")
+                    continue
                 try:
                     write_file(target, blob, times[i] // 1000 if times and times[i] is not None else None)
                     errors.append(None)

@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from gridpress.session import ship_package
-from gridpress.sources.xlsx import MAX_UNPACKED_BYTES, SheetStats, WorkbookError, open_workbook
+from gridpress.sources.xlsx import SheetStats, WorkbookError, open_workbook
 
 CELL_TYPE = StructType(
     [
@@ -107,7 +107,7 @@ def _decode_one(
     content: bytes | None,
     sheet: str | None,
     bbox: tuple[int, int, int, int] | None,
-    max_unpacked: int,
+    max_unpacked: int | None,
 ) -> tuple[list[str] | None, list[dict] | None, str | None]:
     try:
         wb = open_workbook(content or b"", max_unpacked)
@@ -141,7 +141,7 @@ def read_workbooks(
     bbox: tuple[int, int, int, int] | None = None,
     keep: Sequence[str] = ("path", "modificationTime", "length"),
     content: str = "content",
-    max_unpacked: int = MAX_UNPACKED_BYTES,
+    max_unpacked: int | None = None,
 ) -> DataFrame:
     """Decode each file row: ``keep`` columns, ``sheet_names``, ``sheets``, ``error``.
 
@@ -184,20 +184,29 @@ def read_workbooks(
     return files.select(*dict.fromkeys(keep + [content])).mapInArrow(decode, out_schema)
 
 
+def _read_through(workbook, names: Sequence[str]) -> None:
+    """Read all sheets once without keeping cells, so that damage anywhere
+    shows before the first cell is given out."""
+    for name in names:
+        for _ in workbook.iter_cells(name):
+            pass
+
+
 def workbook_cells(
     files: DataFrame,
     sheet: str | None = None,
     keep: Sequence[str] = ("path", "modificationTime", "length"),
     content: str = "content",
-    max_unpacked: int = MAX_UNPACKED_BYTES,
+    max_unpacked: int | None = None,
 ) -> DataFrame:
     """Flat typed cells of every sheet (or of ``sheet`` only).
 
     Columns: ``keep``, ``sheet``, ``row``, ``col``, ``kind``, ``text``,
     ``num``, ``ts`` and ``error``. A file that fails to decode yields one row
-    with ``error`` set and null cell fields, so failures stay visible.
-    Batches are emitted every ``CELL_BATCH_ROWS`` cells, so a huge sheet
-    streams through without being held whole.
+    with ``error`` set and null cell fields, so failures stay visible, and
+    no cells of it, whatever its size. Batches are emitted every
+    ``CELL_BATCH_ROWS`` cells, so a huge sheet streams through without being
+    held whole; such a workbook is first read through to its end.
     """
     keep = list(keep)
     ship_package(files.sparkSession)
@@ -245,10 +254,14 @@ def workbook_cells(
                             "sheet_not_found", f"{sheet}; available: {', '.join(wb.sheet_names)}"
                         )
                     pending: list[tuple[str, object]] = []
+                    sound = False
                     for name in names:
                         for chunk in wb.iter_cells(name):
                             pending.extend((name, c) for c in chunk)
                             if len(pending) >= CELL_BATCH_ROWS:
+                                if not sound:
+                                    _read_through(wb, names)
+                                    sound = True
                                 for name_, c in pending:
                                     add(i, name_, c, None)
                                 pending.clear()

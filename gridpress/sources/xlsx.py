@@ -41,9 +41,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from xml.parsers import expat
 
-# Default cap on the total unpacked size of one workbook.
-MAX_UNPACKED_BYTES = 1 << 30
-
 LEGACY_MAGIC = b"\xd0\xcf\x11\xe0"
 
 _REL_OFFICE_DOCUMENT = "/officeDocument"
@@ -214,7 +211,7 @@ class Workbook:
     date1904: bool
     shared: list[str] = field(default_factory=list)
     style_kinds: list[str] = field(default_factory=list)
-    max_unpacked: int = MAX_UNPACKED_BYTES
+    max_unpacked: int | None = None
 
     def iter_cells(
         self,
@@ -308,6 +305,8 @@ class Workbook:
             if v is None:
                 return Cell(row, col, "absent", None)
             if t == "s":
+                if not v.strip():
+                    return Cell(row, col, "absent", None)
                 idx = int(v.strip())
                 if idx < 0 or idx >= len(shared):
                     raise WorkbookError("corrupt_workbook", f"shared string {idx} missing")
@@ -347,7 +346,7 @@ class Workbook:
                     if not data:
                         break
                     read += len(data)
-                    if read > self.max_unpacked:
+                    if self.max_unpacked is not None and read > self.max_unpacked:
                         raise WorkbookError("corrupt_workbook", "sheet too large when unpacked")
                     p.Parse(data, False)
                     if out:
@@ -398,7 +397,7 @@ def _rels_of(archive: zipfile.ZipFile, names: set[str], part: str) -> list[tuple
     return found
 
 
-def open_workbook(content: bytes, max_unpacked: int = MAX_UNPACKED_BYTES) -> Workbook:
+def open_workbook(content: bytes, max_unpacked: int | None = None) -> Workbook:
     """Open workbook bytes, reading the sheet list, shared strings and styles."""
     if not content:
         raise WorkbookError("corrupt_workbook", "empty file")
@@ -409,7 +408,7 @@ def open_workbook(content: bytes, max_unpacked: int = MAX_UNPACKED_BYTES) -> Wor
     except (zipfile.BadZipFile, OSError, ValueError) as e:
         raise WorkbookError("corrupt_workbook", f"not a zip archive ({e})") from None
     infos = archive.infolist()
-    if sum(i.file_size for i in infos) > max_unpacked:
+    if max_unpacked is not None and sum(i.file_size for i in infos) > max_unpacked:
         raise WorkbookError("corrupt_workbook", "archive too large when unpacked")
     names = {i.filename for i in infos}
 

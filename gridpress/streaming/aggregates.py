@@ -19,18 +19,24 @@ def stream_parquet(
     spark: SparkSession,
     folder: str,
     schema: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A folder of parquet files read as a stream."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a stream finds a table that is one file or a folder of them.
+
+    Spark takes a plain path as the root of partition folders, which a file
+    is not; written as a pattern, the path may be either.
+    """
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def ledger_status_totals(ledger_stream: DataFrame) -> DataFrame:
     """Ledger rows and bytes per outcome, every row counting."""
     status = F.when(F.col("dest_path").isNotNull(), F.lit("converted")).otherwise(F.lit("failed"))
@@ -76,7 +82,7 @@ FILES_STREAM_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT"
 def stream_status_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running ledger totals per outcome, the ledger table read as a stream."""
     root = out or fresh_dir(spark, "status-totals")
-    ledger = stream_parquet(spark, tables_dir, LEDGER_STREAM_SCHEMA, glob="conversion_ledger.parquet")
+    ledger = stream_parquet(spark, table_path(tables_dir, "conversion_ledger"), LEDGER_STREAM_SCHEMA)
     return run_totals(ledger_status_totals(ledger), f"{root}/result", f"{root}/checkpoint")
 
 
@@ -84,5 +90,5 @@ def stream_arrivals_by_site(spark: SparkSession, tables_dir: str, out: str | Non
     """Running arrivals per site, the delivered-file table read as a stream
     (file contents are pruned from the scan)."""
     root = out or fresh_dir(spark, "site-arrivals")
-    files = stream_parquet(spark, tables_dir, FILES_STREAM_SCHEMA, glob="landing_files.parquet")
+    files = stream_parquet(spark, table_path(tables_dir, "landing_files"), FILES_STREAM_SCHEMA)
     return run_totals(arrivals_by_site(files), f"{root}/result", f"{root}/checkpoint")

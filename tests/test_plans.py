@@ -12,7 +12,7 @@ def plan(df) -> str:
 def test_sheet_filter_is_pushed_to_the_cell_scan(spark, sf001):
     p = plan(sheet_reports.extract_range(spark, sf001))
     assert "PushedFilters: [IsNotNull(sheet), EqualTo(sheet,Database)" in p
-    assert "kind" not in p.split("ReadSchema")[1].split("\n")[0] or True
+    assert "kind" not in p.split("ReadSchema")[1].split("\n")[0]
 
 
 def test_file_contents_are_never_read_for_metadata_jobs(spark, sf001):
