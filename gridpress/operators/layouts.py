@@ -14,11 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest layout that may be turned into literal expressions; layouts are
-# hand-written configuration, so anything bigger is a data error.
-MAX_SECTIONS = 256
-
-
 @dataclass(frozen=True)
 class Section:
     """One titled rectangle of a layout, 1-based and inclusive."""
@@ -62,8 +57,6 @@ class LayoutError(ValueError):
 def check_layout(sections: tuple[Section, ...] | list[Section]) -> tuple[Section, ...]:
     """Return the sections in ordinal order, or raise on the first problem."""
     sections = tuple(sorted(sections, key=lambda s: s.ordinal))
-    if len(sections) > MAX_SECTIONS:
-        raise LayoutError(f"layout has {len(sections)} sections; at most {MAX_SECTIONS} allowed")
     seen: set[str] = set()
     for s in sections:
         p = s.problem()
@@ -75,35 +68,20 @@ def check_layout(sections: tuple[Section, ...] | list[Section]) -> tuple[Section
     return sections
 
 
-def resolve_layout(layout: str | None, layouts: DataFrame | None) -> tuple[Section, ...]:
-    """Sections for a layout name; no name means the fallback layout."""
-    if layout is None or not str(layout).strip():
-        return FALLBACK_LAYOUT
-    if layouts is None:
-        if layout == "standard":
-            return STANDARD_LAYOUT
-        raise LayoutError(f"unknown layout {layout!r}")
-    return load_layout(layouts, layout)
-
-
 def load_layout(layouts: DataFrame, name: str, check: bool = True) -> tuple[Section, ...]:
     """Collect the sections of one named layout from a layouts table.
 
     Repeated rows of the same (layout, ordinal) are copies and count once.
-    The collect is bounded: more than ``MAX_SECTIONS`` rows is an error, and
-    only that many are ever brought to the driver.
+    A layout is configuration written by hand, so it fits on the driver.
     """
     rows = (
         layouts.where(F.col("layout") == F.lit(name))
         .select("ordinal", "title", "min_row", "max_row", "min_col", "max_col", "page_break")
         .dropDuplicates(["ordinal"])
-        .limit(MAX_SECTIONS + 1)
         .collect()
     )
     if not rows:
         raise LayoutError(f"unknown layout {name!r}")
-    if len(rows) > MAX_SECTIONS:
-        raise LayoutError(f"layout {name!r} has more than {MAX_SECTIONS} sections")
     sections = tuple(
         Section(
             int(r["ordinal"]),

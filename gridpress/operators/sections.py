@@ -55,8 +55,9 @@ def _n_rows(s: Section, last_row: Column, pad_rows: bool) -> Column:
     return F.coalesce(F.greatest(end - F.lit(s.min_row) + 1, F.lit(0)), F.lit(0)).cast("int")
 
 
-# Bits of a sort key that hold the index of a cell in the section's array.
-_INDEX_BITS = 24
+# Bits of a sort key that hold the index of a cell in the section's array:
+# as many as an array's largest index has.
+_INDEX_BITS = 31
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
 
 

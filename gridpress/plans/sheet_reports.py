@@ -312,26 +312,18 @@ def sheet_name_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Largest layouts table turned into literal conditions at once.
-MAX_LAYOUT_ROWS = 10_000
-
-
 def layout_coverage(spark: SparkSession, tables_dir: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
     """Per valid layout: filled cells of the sheet, how many fall inside some
     section, and that share, so the layout that drops least can be chosen.
 
-    Layouts are small configuration: their rows are collected behind a size
-    check and become one conditional count each, so the cells are read in a
+    Layouts are configuration written by hand: their rows become one conditional count each, so the cells are read in a
     single aggregation without any join.
     """
     rows = (
         read_table(spark, tables_dir, "layouts")
         .dropDuplicates(["layout", "ordinal"])
-        .limit(MAX_LAYOUT_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_LAYOUT_ROWS:
-        raise LayoutError(f"more than {MAX_LAYOUT_ROWS} layout rows")
     grouped: dict[str, list[Section]] = {}
     for r in rows:
         grouped.setdefault(r["layout"], []).append(
