@@ -37,14 +37,17 @@ def display_text(cells: DataFrame) -> DataFrame:
 
 def kind_profile(cells: DataFrame) -> DataFrame:
     """Per kind: cells, workbooks holding such a cell, null and empty texts."""
+    flags = cells.select(
+        *POSITION, "kind", F.col("text").isNull().alias("null_text"), (F.col("text") == F.lit("")).alias("empty_text")
+    )
     return (
-        dedupe_cells(cells)
+        flags.dropDuplicates(list(POSITION))
         .groupBy("kind")
         .agg(
             F.count(F.lit(1)).alias("cells"),
             F.count_distinct("book_id").alias("books"),
-            F.count_if(F.col("text").isNull()).alias("null_text"),
-            F.count_if(F.col("text") == F.lit("")).alias("empty_text"),
+            F.count_if("null_text").alias("null_text"),
+            F.count_if("empty_text").alias("empty_text"),
         )
     )
 
@@ -159,3 +162,31 @@ def sheet_cell_arrays(
             F.when(inside, F.struct(F.col("row"), F.col("col"), F.col("text")))
         ).alias("cells"),
     )
+
+
+def version_changes(books: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells that differ between each decoded version of a path and the one before.
+
+    Both versions' cells are brought together by position, so a workbook
+    with very many cells spreads over all tasks. ``change`` is added,
+    removed or changed; only the printed text is compared.
+    """
+    order = Window.partitionBy("path").orderBy("modificationTime", "book_id")
+    versions = books.where(F.col("sheet_names").isNotNull()).select("path", "modificationTime", "book_id").distinct()
+    pairs = versions.select("path", F.lag("book_id").over(order).alias("old_book_id"), F.col("book_id").alias("new_book_id"))
+    sides = pairs.where(F.col("old_book_id").isNotNull()).select(
+        "*", F.posexplode(F.array("old_book_id", "new_book_id")).alias("new", "book_id")
+    )
+    position = ("path", "old_book_id", "new_book_id", "sheet", "row", "col")
+    text = {side: F.max(F.when(F.col("new") == side, F.col("text"))) for side in (0, 1)}
+    both = (
+        sides.join(cells.select("book_id", "sheet", "row", "col", "text"), on="book_id")
+        .groupBy(*position)
+        .agg(F.min("new").alias("first"), F.max("new").alias("last"), text[0].alias("old_text"), text[1].alias("new_text"))
+    )
+    change = (
+        F.when(F.col("first") == 1, "added")
+        .when(F.col("last") == 0, "removed")
+        .when(~F.col("old_text").eqNullSafe(F.col("new_text")), "changed")
+    )
+    return both.select(*position, change.alias("change"), "old_text", "new_text").where("change is not null")

@@ -9,7 +9,7 @@ partial aggregate keyed by id, then aggregate those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpress.functions import error_reason, record_id, site, utc_date
@@ -139,6 +139,21 @@ def dest_collisions(ledger: DataFrame) -> DataFrame:
     )
 
 
+def collision_overwrites(ledger: DataFrame) -> DataFrame:
+    """Reports that the next source with the same report name overwrote.
+
+    Reports of one name replace each other in order of their source's time,
+    then path; a newer version of the same path is no collision.
+    """
+    order = Window.partitionBy("dest_path").orderBy("modificationTime", "path")
+    reports = ledger.where(F.col("dest_path").isNotNull()).select("dest_path", "path", "modificationTime").distinct()
+    return reports.select(
+        "*",
+        F.lead("path").over(order).alias("overwritten_by"),
+        F.lead("modificationTime").over(order).alias("overwritten_time"),
+    ).where(F.col("overwritten_by") != F.col("path"))
+
+
 def missing_sources(ledger: DataFrame, files: DataFrame) -> DataFrame:
     """Ledger paths no longer anywhere in the landing folder."""
     landing_paths = files.select("path").distinct()

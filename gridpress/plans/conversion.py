@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpress.functions import output_path, record_id
-from gridpress.operators.html import document_body, document_html
 from gridpress.operators.layouts import Section, check_layout
 from gridpress.operators.pdf import render_pdfs
 from gridpress.operators.sections import cut_sections
@@ -65,11 +64,6 @@ def workbook_sections(
     return cut_sections(chosen_sheet(decoded, sheet), layout, pad_rows=pad_rows)
 
 
-def with_html(sections: DataFrame) -> DataFrame:
-    """Add ``html``: the whole report page for each row's sections."""
-    return sections.withColumn("html", document_html(document_body("sections")))
-
-
 def with_destination(df: DataFrame, dest_folder: str, naming: str = "stem") -> DataFrame:
     """Add ``dest_path``: the folder, the file's stem and '.pdf'.
 

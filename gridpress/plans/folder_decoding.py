@@ -8,7 +8,7 @@ directly. Each listed workbook path is decoded once, at its first version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpress.functions import record_id
@@ -51,3 +51,27 @@ def export_workbook_cells(spark: SparkSession, tables_dir: str, out: str | None
     """Decode every seen workbook of the folder into a written cell table."""
     cells = cells_frame(read_table(spark, tables_dir, "landing_files"))
     return write_table(cells, out or fresh_dir(spark, "workbook-cells"))
+
+
+def extract_measurements(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Numbers of each workbook's main table, with their column's header and
+    row's sample, at the latest version of each path.
+
+    The table has its headers in row 8 from column 3 on. Written under
+    ``out``: ``measurements``, which is returned, and ``failures``, the
+    files that gave no table with the reason.
+    """
+    root = out or fresh_dir(spark, "measurements")
+    files = file_ops.workbook_files(file_ops.listed_files(read_table(spark, tables_dir, "landing_files")))
+    latest = files.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
+    newest = files.join(latest, on=["path", "modificationTime"]).dropDuplicates(["path"])
+    cells = write_table(workbook_cells(newest, sheet="Database", keep=("path",)), f"{root}/cells")
+    cells.where(F.col("error").isNotNull()).select("path", "error").write.parquet(f"{root}/failures")
+    text = F.when(F.col("kind") == "string", F.col("text"))
+    header = F.max(F.when(F.col("row") == 8, text)).over(Window.partitionBy("path", "col"))
+    sample = F.max(F.when(F.col("col") == 3, text)).over(Window.partitionBy("path", "row"))
+    table = cells.where((F.col("row") >= 8) & (F.col("col") >= 3)).select(
+        "path", "row", "col", header.alias("header"), sample.alias("sample"), F.col("num").alias("value"), "kind"
+    )
+    numbers = table.where((F.col("row") > 8) & F.col("kind").isin("int", "float")).drop("kind")
+    return write_table(numbers, f"{root}/measurements")

@@ -65,6 +65,10 @@ def dest_collisions(spark: SparkSession, d: str) -> DataFrame:
     return ledger_ops.dest_collisions(_ledger(spark, d))
 
 
+def collision_overwrites(spark: SparkSession, d: str) -> DataFrame:
+    return ledger_ops.collision_overwrites(_ledger(spark, d))
+
+
 def deduplicated_ledger(spark: SparkSession, d: str) -> DataFrame:
     return ledger_ops.dedupe_ledger(_ledger(spark, d))
 

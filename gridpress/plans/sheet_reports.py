@@ -207,8 +207,11 @@ def fallback_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------- cells and books
 
 
-def dedupe_cells_frame(sheet_cells: DataFrame) -> DataFrame:
-    return cell_ops.dedupe_cells(sheet_cells)
+def workbook_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each new delivery of a workbook changed, cell by cell."""
+    return cell_ops.version_changes(
+        read_table(spark, tables_dir, "decoded_books"), read_table(spark, tables_dir, "sheet_cells")
+    )
 
 
 def cell_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,23 +34,26 @@ def test_each_section_is_sorted_once(spark, sf001):
         assert optimized.count("array_sort") == sections
 
 
-def test_bucketed_cell_table_needs_no_shuffle_per_book(spark, sf001):
+def test_bucketed_cell_table_drops_repeats_without_a_shuffle(spark, sf001):
     import tempfile
 
     from pyspark.sql import functions as F
 
     from gridpress.operators import cells as cell_ops
-    from gridpress.operators.layouts import STANDARD_LAYOUT
     from gridpress.sinks.cells import write_cell_table
     from gridpress.sources.tables import read_table
 
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         location = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/cells"
-        table = write_cell_table(read_table(spark, sf001, "sheet_cells"), "cells_bucketed", 8, f"file:{location}")
-        arrays = cell_ops.sheet_cell_arrays(table.where(F.col("sheet") == "Database"), STANDARD_LAYOUT)
-        assert "Exchange" not in plan(arrays)
-        assert "Exchange" in plan(cell_ops.sheet_cell_arrays(read_table(spark, sf001, "sheet_cells"), STANDARD_LAYOUT))
-        assert arrays.count() == read_table(spark, sf001, "sheet_cells").where(F.col("sheet") == "Database").select("book_id").distinct().count()
+        cells = read_table(spark, sf001, "sheet_cells")
+        table = write_cell_table(cells, "cells_bucketed", 8, f"file:{location}")
+        assert "Exchange" not in plan(cell_ops.dedupe_cells(table))
+        assert "Exchange" in plan(cell_ops.dedupe_cells(cells))
+        assert cell_ops.dedupe_cells(table).count() == cell_ops.dedupe_cells(cells).count()
+        # the largest workbook's cells lie in all buckets
+        book = table.groupBy("book_id").count().orderBy(F.desc("count")).first()["book_id"]
+        files = table.where(F.col("book_id") == book).select(F.input_file_name().alias("f"))
+        assert files.select(F.regexp_extract("f", r"_(\d{5})\.", 1)).distinct().count() == 8
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -19,14 +19,14 @@ SHEET_JOBS = [
     "section_fill", "uncovered_cells", "section_html", "empty_sections", "document_reports",
     "fallback_document", "cell_text", "cell_kind_profile", "error_cells", "markup_cells", "long_cells",
     "largest_books", "sheet_extent", "list_sheets", "select_sheet", "near_miss_sheets", "latest_book_versions",
-    "dedupe_cells", "sheet_name_inventory", "layout_coverage",
+    "dedupe_cells", "sheet_name_inventory", "layout_coverage", "workbook_changes",
 ]
 LEDGER_JOBS = [
     "ledger_status", "failed_conversions", "failure_reasons", "status_by_day", "status_by_site",
     "verify_record_ids", "dest_collisions", "deduplicated_ledger", "dedupe_ledger", "missing_sources",
     "stale_reports", "new_files", "late_files", "largest_pending_files", "pending_by_site", "discover_files",
     "filter_workbooks", "record_ids", "output_paths", "skipped_files", "overwritten_files",
-    "duplicate_contents", "validate_layouts", "page_breaks", "validate_settings",
+    "duplicate_contents", "validate_layouts", "page_breaks", "validate_settings", "collision_overwrites",
 ]
 
 

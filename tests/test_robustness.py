@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from xlsx_parts import workbook
 
 from gridpress.plans import sheet_reports
-from gridpress.plans.folder_decoding import decoded_books_frame
+from gridpress.plans.folder_decoding import decoded_books_frame, extract_measurements
 from gridpress.sinks.files import write_files
+from gridpress.sources.files import list_files
 from gridpress.sources.workbooks import workbook_cells
 from gridpress.streaming import aggregates
 
@@ -68,3 +69,31 @@ def test_totals_stream_tables_of_several_files(spark, sf0001, tmp_path):
     for job in (aggregates.stream_status_counts, aggregates.stream_arrivals_by_site):
         want = {tuple(r) for r in job(spark, sf0001).collect()}
         assert want and {tuple(r) for r in job(spark, str(tmp_path)).collect()} == want
+
+
+def test_measurements_of_the_main_table(spark, tmp_path):
+    def cell(at, value, kind=""):
+        return f'<c r="{at}"{kind}><v>{value}</v></c>'
+
+    text = ' t="str"'
+    rows = (
+        f'<row r="1">{cell("D1", 5)}</row>'
+        f'<row r="8">{cell("C8", "Sample", text)}{cell("D8", "pH", text)}{cell("E8", 3)}</row>'
+        f'<row r="9">{cell("B9", 1)}{cell("C9", "s-1", text)}{cell("D9", 7.5)}{cell("E9", 4)}{cell("F9", "8", text)}</row>'
+        f'<row r="10">{cell("C10", 12)}{cell("D10", 1, " t=" + chr(34) + "b" + chr(34))}</row>'
+    )
+    file_rows(spark, workbook([("Database", rows)]), b"no zip").write.parquet(f"{tmp_path}/in/landing_files.parquet")
+    found = extract_measurements(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        (9, 4, "pH", "s-1", 7.5), (9, 5, None, "s-1", 4.0), (10, 3, "Sample", None, 12.0)
+    }
+    failures = spark.read.parquet(f"{tmp_path}/out/failures").collect()
+    assert [r["path"] for r in failures] == ["file:/in/1.xlsx"] and failures[0]["error"].startswith("corrupt_workbook")
+
+
+def test_listing_reaches_subfolders(spark, tmp_path):
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    for name in ("x.xlsx", "a/b/y.xlsx", "a/z.txt"):
+        (tmp_path / name).write_bytes(b"data")
+    found = list_files(spark, f"file:{tmp_path}", glob="*.xlsx").select("path").collect()
+    assert sorted(r["path"].rsplit("/", 1)[1] for r in found) == ["x.xlsx", "y.xlsx"]
