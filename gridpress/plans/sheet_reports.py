@@ -16,6 +16,7 @@ per book.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -315,20 +316,11 @@ def sheet_name_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def layout_coverage(spark: SparkSession, tables_dir: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
-    """Per valid layout: filled cells of the sheet, how many fall inside some
-    section, and that share, so the layout that drops least can be chosen.
-
-    Layouts are configuration written by hand: their rows become one conditional count each, so the cells are read in a
-    single aggregation without any join.
-    """
-    rows = (
-        read_table(spark, tables_dir, "layouts")
-        .dropDuplicates(["layout", "ordinal"])
-        .collect()
-    )
+def valid_layouts(layouts: DataFrame) -> dict[str, tuple[Section, ...]]:
+    """All layouts of a table that can cut a sheet, by name. Layouts are
+    configuration written by hand, so they fit on the driver."""
     grouped: dict[str, list[Section]] = {}
-    for r in rows:
+    for r in layouts.dropDuplicates(["layout", "ordinal"]).collect():
         grouped.setdefault(r["layout"], []).append(
             Section(r["ordinal"], r["title"], r["min_row"], r["max_row"], r["min_col"], r["max_col"],
                     bool(r["page_break"]))
@@ -339,13 +331,41 @@ def layout_coverage(spark: SparkSession, tables_dir: str, sheet: str = DEFAULT_S
             valid[name] = check_layout(sections)
         except LayoutError:
             continue
+    return valid
+
+
+def report_size_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PDF pages and bytes that each valid layout gives over all reports, to
+    size the report stage before switching layouts."""
+    books, cells, layouts = _tables(spark, tables_dir)
+    sizes = [
+        render_pdfs(book_sections(books, cells, layout), keep=["book_id"]).agg(
+            F.lit(name).alias("layout"),
+            F.count(F.lit(1)).alias("reports"),
+            F.sum(F.col("n_pages").cast("long")).alias("pages"),
+            F.sum(F.length("pdf").cast("long")).alias("bytes"),
+        )
+        for name, layout in valid_layouts(layouts).items()
+    ]
+    return reduce(DataFrame.unionAll, sizes)
+
+
+def layout_coverage(spark: SparkSession, tables_dir: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
+    """Per valid layout: filled cells of the sheet, how many fall inside some
+    section, and that share, so the layout that drops least can be chosen.
+
+    Each layout becomes one conditional count, so the cells are read in a
+    single aggregation. Repeats are dropped by position before books are
+    chosen, so that Spark can split the join where a book is very large.
+    """
+    valid = valid_layouts(read_table(spark, tables_dir, "layouts"))
     books = sheet_ops.books_with_sheet(read_table(spark, tables_dir, "decoded_books"), sheet)
     cells = (
         read_table(spark, tables_dir, "sheet_cells")
         .where((F.col("sheet") == F.lit(sheet)) & F.col("text").isNotNull() & (F.col("text") != F.lit("")))
-        .join(books, on="book_id", how="left_semi")
         .select("book_id", "row", "col")
         .distinct()
+        .join(books, on="book_id", how="left_semi")
     )
     counts = cells.agg(
         F.count(F.lit(1)).alias("filled"),

@@ -70,3 +70,14 @@ def test_long_cells_wrap_and_split_across_pages():
     joined = "".join(t for p in page_texts(pdf) for t in p if set(t) == {"x"})
     assert joined == long_text
     assert render_pdf([section("Long", [[long_text, "short"]])])[0] == pdf  # same bytes every time
+
+
+def test_report_sizes_add_up_over_books(spark, odd):
+    from pyspark.sql import functions as F
+
+    from gridpress.plans import sheet_reports
+
+    sizes = {r["layout"]: r for r in sheet_reports.report_size_by_layout(spark, odd).collect()}
+    one = sheet_reports.pdf_page_counts(spark, odd).agg(F.count("*"), F.sum("n_pages"), F.sum("pdf_bytes")).first()
+    assert tuple(sizes["standard"])[1:] == tuple(one)
+    assert all(r["pages"] >= r["reports"] == one[0] for r in sizes.values()) and len(sizes) > 3
