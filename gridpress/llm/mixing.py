@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpress.llm.columns import fresh_name
+from gridpress.llm.tables import stored
 
 #: Key ranges per source are numbered by the key's leading bits.
 RANGE_BITS = 14
@@ -106,6 +107,9 @@ def mix_sources(
         .join(cuts.alias("t"), same_source, "left")
         .select("r.source", "source_size", "target", "epochs", "cut", "part")
     )
+    # One row per source. Written first, its size is known when the join is
+    # planned, and documents need not move to meet it unless it is large.
+    plan = stored(plan, "mixture-plan")
     name = fresh_name(docs, "mixture")
     k, n = fresh_name(docs, "_key"), fresh_name(docs, "_size")
     left = docs.select(*[F.col(f"`{c}`") for c in docs.columns], key.alias(k), size.alias(n)).alias("d")

@@ -33,46 +33,49 @@ def interleave_shards(
     with trailing underscores if taken); an empty frame stays empty.
     """
     own = [F.col(f"`{c}`") for c in docs.columns]
-    k, r, n, f, b = (fresh_name(docs, x) for x in ("_key", "_range", "_rank", "_fraction", "_band"))
-    keyed = docs.select(*own, key.alias(k)).withColumn(r, F.shiftright(k, 64 - RANGE_BITS))
+    k, g, r, n, f, b = (fresh_name(docs, x) for x in ("_key", "_group", "_range", "_rank", "_fraction", "_band"))
+    before, total, rows = (fresh_name(docs, x) for x in ("_before", "_total", "_rows"))
+    # In a struct, a null source equals itself, so ranking and join agree on
+    # their keys and the documents are shuffled once for both.
+    keyed = docs.select(*own, key.alias(k), F.struct(F.col(f"`{source}`").alias("source")).alias(g))
+    keyed = keyed.withColumn(r, F.shiftright(k, 64 - RANGE_BITS))
 
-    counts = keyed.groupBy(F.col(f"`{source}`").alias("source"), F.col(r).alias("range")).agg(F.count("*").alias("rows"))
-    by_source = Window.partitionBy("source")
+    counts = keyed.groupBy(g, r).agg(F.count("*").alias(rows))
+    by_source = Window.partitionBy(g)
     offsets = counts.select(
-        "source",
-        "range",
-        (F.sum("rows").over(by_source.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")).alias("before"),
-        F.sum("rows").over(by_source).alias("total"),
+        g,
+        r,
+        (F.sum(rows).over(by_source.orderBy(r).rowsBetween(Window.unboundedPreceding, 0)) - F.col(rows)).alias(before),
+        F.sum(rows).over(by_source).alias(total),
     )
     ties = [F.col(f"`{c}`") for c in order]
-    within = Window.partitionBy(f"`{source}`", r).orderBy(k, *ties)
+    within = Window.partitionBy(g, r).orderBy(k, *ties)
     ranked = (
         keyed.withColumn(n, F.row_number().over(within))
-        .alias("d")
-        .join(offsets.alias("o"), F.col(f"d.`{source}`").eqNullSafe(F.col("o.source")) & (F.col(f"d.{r}") == F.col("o.range")))
+        .join(offsets, [g, r])
         .select(
-            *[F.col(f"d.`{c}`") for c in docs.columns],
+            *own,
             k,
-            ((F.col(n) + F.col("before") - F.lit(0.5)) / F.col("total")).alias(f),
+            ((F.col(n) + F.col(before) - F.lit(0.5)) / F.col(total)).alias(f),
         )
         .withColumn(b, F.floor(F.col(f) * (1 << RANGE_BITS)))
     )
 
-    bands = ranked.groupBy(F.col(b).alias("band")).agg(F.count("*").alias("rows"))
+    bands = ranked.groupBy(b).agg(F.count("*").alias(rows))
     everything = Window.partitionBy(F.lit(1))
     starts = bands.select(
-        "band",
-        (F.sum("rows").over(everything.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")).alias("before"),
-        F.sum("rows").over(everything).alias("total"),
+        b,
+        (F.sum(rows).over(everything.orderBy(b).rowsBetween(Window.unboundedPreceding, 0)) - F.col(rows)).alias(before),
+        F.sum(rows).over(everything).alias(total),
     )
     position = F.row_number().over(Window.partitionBy(b).orderBy(f, F.col(f"`{source}`").asc_nulls_last(), k, *ties)) - 1
     shard, slot = fresh_name(docs, "shard"), fresh_name(docs, "slot")
-    placed = ranked.withColumn(n, position).alias("d").join(starts.alias("o"), F.col(f"d.{b}") == F.col("o.band"))
+    placed = ranked.withColumn(n, position).join(starts, b)
     at = fresh_name(docs, "_position")
-    cut = f"({at} * {int(shards)} div total)"
-    return placed.withColumn(at, F.col(n) + F.col("before")).select(
-        *[F.col(f"d.`{c}`") for c in docs.columns],
+    cut = f"({at} * {int(shards)} div {total})"
+    return placed.withColumn(at, F.col(n) + F.col(before)).select(
+        *own,
         F.expr(cut).cast("int").alias(shard),
         # a shard starts at the first position that falls into it
-        F.expr(f"{at} - ({cut} * total + {int(shards) - 1}) div {int(shards)}").cast("long").alias(slot),
+        F.expr(f"{at} - ({cut} * {total} + {int(shards) - 1}) div {int(shards)}").cast("long").alias(slot),
     )
