@@ -64,7 +64,9 @@ def fit_languages(
     are kept, the most frequent of each language.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # copies count once, as they do in the sample
+    distinct = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in distinct.collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], {}, {}, longest)
@@ -84,25 +86,34 @@ def fit_languages(
     rows = max(1000, table_rows // len(languages))
     return LanguageModel(
         languages,
-        _log_frequencies(words.where("n > 2"), languages, rows, F.lit(0)),
+        _log_frequencies(words, languages, rows, F.lit(0), least=3),
         _log_frequencies(groups, languages, rows, F.length("part")),
         longest,
     )
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str], rows: int, kind: Column) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each part among parts of its kind."""
+def _log_frequencies(
+    counts: DataFrame, languages: list[str], rows: int, kind: Column, least: int = 1
+) -> dict[str, np.ndarray]:
+    """Smoothed log frequency of each part among parts of its kind.
+
+    Parts counted fewer than ``least`` times in a language are left out. A
+    part missing from a language has the same low frequency in all of them,
+    below that of any part found: a language known from few texts, or from
+    none with a letter, must not win by what it was never seen with.
+    """
     totals = Window.partitionBy("lang", "kind")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "part"))
-    top = counts.withColumn("kind", kind).withColumn("total", F.sum("n").over(totals)).withColumn("rank", rank)
-    found = top.where(F.col("rank") <= rows).select("lang", "part", "kind", "n", "total").collect()
+    top = counts.withColumn("kind", kind).withColumn("total", F.sum("n").over(totals)).where(F.col("n") >= least)
+    found = top.withColumn("rank", rank).where(F.col("rank") <= rows).select("lang", "part", "kind", "n", "total").collect()
     at = {lang: i for i, lang in enumerate(languages)}
-    floor: dict[int, np.ndarray] = {}
+    most: dict[int, int] = {}
     for r in found:
-        floor.setdefault(r["kind"], np.zeros(len(languages)))[at[r["lang"]]] = math.log(0.5 / (r["total"] + 1))
+        most[r["kind"]] = max(most.get(r["kind"], 0), r["total"])
     table: dict[str, np.ndarray] = {}
     for r in found:
-        scores = table.setdefault(r["part"], floor[r["kind"]].copy())
+        missing = math.log(0.5 / (most[r["kind"]] + 1))
+        scores = table.setdefault(r["part"], np.full(len(languages), missing))
         scores[at[r["lang"]]] = math.log((r["n"] + 0.5) / (r["total"] + 1))
     return table
 

@@ -62,15 +62,17 @@ def test_limits_match_counts_of_every_document(docs, encoder):
         assert r["quantile"] == (lengths <= limit).mean()
 
 
-def test_languages_of_held_out_texts(spark):
-    # invented words from two sets of syllables stand for two languages
-    kinds = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["stru", "gherk", "plim", "vost"]}
+# invented words from two sets of syllables stand for two languages
+SYLLABLES = {"aa": ["ka", "lo", "mi", "ne"], "bb": ["stru", "gherk", "plim", "vost"]}
+
 
-    def text(lang, seed):
-        draw = random.Random(seed)
-        return " ".join("".join(draw.choices(kinds[lang], k=draw.randrange(1, 5))) for _ in range(25))
+def invented_text(lang, seed):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randrange(1, 5))) for _ in range(25))
 
-    rows = [(i, text(lang, i * 2 + k), lang) for i in range(60) for k, lang in enumerate(kinds)]
+
+def test_languages_of_held_out_texts(spark):
+    rows = [(i, invented_text(lang, i * 2 + k), lang) for i in range(60) for k, lang in enumerate(SYLLABLES)]
     train = spark.createDataFrame([*rows[:80], (None, None, "aa"), (5, "ka", None)], "doc_id long, text string, lang string")
     model = fit_languages(train)
     odd = [(900, None), (901, ""), (902, "12 -- 34"), (None, "ka lo")]
@@ -84,6 +86,22 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in predict_languages(test, nothing).collect()} == {"und"}
 
 
+def test_languages_with_little_text_do_not_win_the_others(spark):
+    texts = [(invented_text(lang, i * 2 + k), lang) for i in range(60) for k, lang in enumerate(SYLLABLES)]
+    # one short text, texts without letters, and one text copied many times
+    few = [("wuzu fyxu", "a0"), ("12 -- 34", "zxx"), *[("quidd oquoa quidd", "cc")] * 3000]
+    model = fit_languages(spark.createDataFrame([*texts[:80], *few], "text string, lang string"))
+    asked = [*texts[80:], ("wuzu fyxu wuzu", "a0"), ("oquoa quidd", "cc")]
+    found = predict_languages(spark.createDataFrame(asked, "text string, lang string").select("lang", "text"), model)
+    assert all(r["lang_pred"] == r["lang"] for r in found.collect())
+
+
+def test_copies_do_not_thin_out_the_sample(spark):
+    texts = [(f"{invented_text('aa', i)} rare", "aa") for i in range(20)]
+    model = fit_languages(spark.createDataFrame(texts * 100, "text string, lang string"), sample_docs=20)
+    assert "rare" in model.words
+
+
 def test_licences_in_any_layout(spark):
     mit = next(t for name, t in LICENCE_TEXTS if name == "MIT" and len(t) > 100)
     rows = [
