@@ -1,6 +1,24 @@
 """Texts of common licences and licence notices, as their owners publish them."""
 
-#: Licence identifier and full text. Copyright lines are left out.
+from __future__ import annotations
+
+from pathlib import Path
+
+PUBLISHED = Path(__file__).with_name("published_licences")
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def published_texts() -> list[tuple[str, str]]:
+    """Identifier and text of each whole licence, also without the advice that follows its terms."""
+    found = []
+    for path in sorted(PUBLISHED.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(TERMS_END)
+        found += [(path.stem, x) for x in dict.fromkeys((text, terms + end, terms))]
+    return found
+
+
+#: Licence identifier and text of notices and short licences. Copyright lines are left out.
 LICENCE_TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -83,4 +101,7 @@ EQUIVALENT_SPELLINGS = (
     ("merchantibility", "merchantability"),
     ("non infringement", "noninfringement"),
     ("https", "http"),
+    ("1 redistributions of source", "redistributions of source"),
+    ("2 redistributions in binary", "redistributions in binary"),
+    ("3 neither the name", "neither the name"),
 )

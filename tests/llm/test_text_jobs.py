@@ -13,7 +13,7 @@ from corpus import SCHEMA, documents
 
 from gridpress.llm.encoding import Encoder, tokenizer_path
 from gridpress.llm.languages import fit_languages, predict_languages
-from gridpress.llm.licence_texts import LICENCE_TEXTS
+from gridpress.llm.licence_texts import LICENCE_TEXTS, published_texts
 from gridpress.llm.licences import scan_licences
 from gridpress.llm.token_counts import context_limits, length_histogram
 from gridpress.llm.token_files import read_token_files, write_token_files
@@ -123,3 +123,18 @@ def test_licences_in_any_layout(spark):
     assert scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_whole_licence_files_are_found(spark):
+    short = {name: t for name, t in LICENCE_TEXTS if name in ("MIT", "ISC") and len(t) > 100}
+    whole = dict(reversed(published_texts()))
+    # made-up owners
+    owner = "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n"
+    isc = short["ISC"].replace("provided that the above copyright notice", "provided that the above\ncopyright notice")
+    files = {
+        "MIT": f"The MIT License (MIT)\n\n{owner}{short['MIT']}",
+        "ISC": f"ISC License\n\n{owner}{isc}",
+        "BSD-3-Clause": f"BSD 3-Clause License\n\n{owner}" + whole["BSD-3-Clause"].split("reserved.")[1].replace("University", "Somebody"),
+        "Apache-2.0": whole["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Somebody"),
+        **{name: whole[name].replace("\n", "\r\n") for name in ("GPL-3.0", "LGPL-2.1", "MPL-2.0")},
+    }
+    found = scan_licences(spark.createDataFrame(list(files.items()), "doc_id string, text string"))
+    assert {(r["doc_id"], r["licence"]) for r in found.where("unit = 'document'").collect()} == {(x, x) for x in files}
