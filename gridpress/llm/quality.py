@@ -1,6 +1,6 @@
 """Line-first cleaning of documents, with JVM-side column functions only.
 
-Every line is judged on its own: does it read like a sentence, or like
+Every line is judged, for its punctuation with its paragraph: does it read like a sentence, or like
 navigation, decoration or boilerplate? Failing lines are removed, and a
 document that loses too large a share of its words is rejected as a whole.
 All work stays in one row, so nothing is shuffled.
@@ -18,12 +18,20 @@ from gridpress.llm.columns import fresh_name, words
 SYMBOL_PATTERN = r"[#*$%&|<>]"
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
+# One heading mark, bullet or percent sign is no decoration, whatever the line's length.
+SEVERAL_SYMBOLS = r"[#*$%&|<>]+[^#*$%&|<>]+[#*$%&|<>]+[^#*$%&|<>]+[#*$%&|<>]"
+# Thai and Lao prose is written without punctuation.
+PUNCTUATED = r"[\p{P}\p{IsThai}\p{IsLao}]"
+# The line break before a blank line; splitting there keeps every line whole.
+PARAGRAPH_END = r"\n(?=[\x20\x09\x0B-\x0D]*(?:\n|\z))"
+
 #: Phrases of page furniture: short lines holding one are not content.
 BOILERPLATE = (
     "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "enable javascript", "click here", "read more", "sign in", "log in", "subscribe to",
     "share this", "back to top", "skip to content", "add to cart", "all rights reserved",
 )
+BOILERPLATE_PHRASE = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
 
 
 @dataclass(frozen=True)
@@ -32,9 +40,10 @@ class LineRules:
 
     min_words: a document with fewer words is rejected.
     max_repeat_percent: so many of its words may lie in repeated 3-word windows.
-    max_symbol_percent: so many of a line's characters may be symbols.
+    max_symbol_percent: so many of a line's characters may be symbols, if they
+    stand in three places or more, or without a letter or digit.
     short_line: lines of fewer characters are tested for navigation and
-    boilerplate, longer ones must hold punctuation.
+    boilerplate, longer ones must stand in a paragraph with punctuation.
     max_lost_percent: so many of a document's characters may stand in failed lines.
     """
 
@@ -49,14 +58,15 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def line_fails(line: Column, rules: LineRules) -> Column:
-    """Whether a line is something other than content."""
+def line_fails(line: Column, paragraph: Column, rules: LineRules) -> Column:
+    """Whether a line of a paragraph is something other than content."""
     short = F.length(line) < rules.short_line
     decorated = F.regexp_count(line, F.lit(SYMBOL_PATTERN)) * 100 > F.length(line) * rules.max_symbol_percent
+    decorated = decorated & (line.rlike(SEVERAL_SYMBOLS) | ~line.rlike(r"[\p{L}\p{N}]"))
     shouted = ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}.*\s.*\p{Lu}.*\s.*\p{Lu}")
-    unpunctuated = ~short & ~line.rlike(r"[.!?;:,。！？]")
+    unpunctuated = ~short & ~paragraph.rlike(PUNCTUATED)
     monotone = line.rlike(r"(?:^| )([^ ]+)(?: \1){4}(?: |$)")
-    navigation = short & (line.rlike(r"[|»›•].*[|»›•]") | F.lower(line).rlike("|".join(BOILERPLATE)))
+    navigation = short & (line.rlike(r"[|»›•].*[|»›•]") | F.lower(line).rlike(BOILERPLATE_PHRASE))
     return shouted | unpunctuated | navigation | decorated | monotone
 
 
@@ -72,23 +82,26 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str =
     body = F.coalesce(F.col(text), F.lit(""))
     own = [F.col(f"`{c}`") for c in docs.columns]
     name = fresh_name(docs, "quality")
-    w, n, chars, lines, judged, hashes, triads, windows, starts = (
+    w, n, chars, paragraphs, judged, hashes, triads, windows, starts = (
         fresh_name(docs, x)
-        for x in ("_words", "_count", "_chars", "_lines", "_judged", "_hashes", "_triads", "_windows", "_starts")
+        for x in ("_words", "_count", "_chars", "_paragraphs", "_judged", "_hashes", "_triads", "_windows", "_starts")
     )
 
     # One step per array: each is referred to more than once by the next
     # step, so Spark keeps it as a column and computes it once per row.
-    step = docs.select(*own, words(body).alias(w), F.split(body, "\n").alias(lines))
+    step = docs.select(*own, words(body).alias(w), F.split(body, PARAGRAPH_END).alias(paragraphs))
     at = F.col(w)
-    verdicts = F.transform(
-        F.col(lines),
-        lambda line: F.struct(
-            line.alias("line"),
-            line.rlike(HAS_WORD).alias("worded"),
-            (line.rlike(HAS_WORD) & line_fails(line, rules)).alias("fails"),
+    verdicts = F.flatten(F.transform(
+        F.col(paragraphs),
+        lambda paragraph: F.transform(
+            F.split(paragraph, "\n"),
+            lambda line: F.struct(
+                line.alias("line"),
+                line.rlike(HAS_WORD).alias("worded"),
+                (line.rlike(HAS_WORD) & line_fails(line, paragraph, rules)).alias("fails"),
+            ),
         ),
-    )
+    ))
     step = step.select(
         *own,
         F.size(at).cast("long").alias(n),

@@ -45,6 +45,19 @@ def test_lines_that_are_no_content_are_removed(spark):
     assert got[2] == (False, "") and got[3] == (True, cases[3])
 
 
+def test_content_lines_stay(spark):
+    wrapped = "\n".join(" ".join(f"word{i}x{k}" for k in range(12)) for i in range(6)) + "."
+    urdu = " ".join(f"لفظ{i}" for i in range(60)) + "۔"
+    short = "# Results\n\nSales rose by 5%.\n\n* two eggs\n\na new design in blue\n\nthe catalog in print"
+    rows = [(i, t) for i, t in enumerate([wrapped, urdu, f"{short}\n \n{wrapped}\n\n"])]
+    found = clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["quality"]["kept"] and r["quality"]["clean_text"] == r["text"] for r in found)
+    # without any punctuation in its paragraph a long line is still no content
+    tags = " ".join(f"tag{i}" for i in range(60))
+    got = clean_documents(spark.createDataFrame([(1, f"{wrapped}\n\n{tags}")], "doc_id long, text string")).first()
+    assert got["quality"]["clean_text"] == f"{wrapped}\n"
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 90)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in source_targets(sizes).collect()}
