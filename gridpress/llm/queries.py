@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 from gridpress.llm import (
     decontamination,
+    filter_audit,
     languages,
     licences,
     mixing,
     near_duplicates,
+    personal_data,
     quality,
     sharding,
     token_counts,
     token_files,
+    vector_codes,
 )
 from gridpress.llm import repeated_passages as passages
 from gridpress.llm.columns import word_count
 from gridpress.llm.encoding import tokenizer_path
+from gridpress.llm.tables import stored
 from gridpress.session import fresh_dir
 
 
@@ -107,3 +111,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in documents: one row per document, unit and licence."""
     return licences.scan_licences(_documents(spark, folder))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part code of each usable vector, with its error and that of its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label")
+    codes, books = vector_codes.compress_vectors(vectors)
+    codes = stored(codes, "vector-codes")
+    # written first, so the number of labels is known when the join is planned
+    by_label = stored(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label-errors")
+    same = F.col("v.label").eqNullSafe(F.col("l.label"))
+    return codes.alias("v").join(by_label.alias("l"), same).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts per kind, and all spans."""
+    clear = ("email", "ip", "card", "phone")
+    spans = F.col("personal")
+    found = personal_data.find_personal_data(_documents(spark, folder).select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *[F.size(personal_data.of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in clear],
+        F.sha2(personal_data.listed(personal_data.of_kinds(spans, *clear)), 256).alias("base_sha256"),
+        personal_data.listed(spans).alias("spans"),
+        F.transform(spans, lambda s: s["score"]).alias("scores"),
+    )
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove in each of their 120 orders, per source and step."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return filter_audit.audit_filters(filter_audit.document_failures(_documents(spark, folder), labels))
