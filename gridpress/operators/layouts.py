@@ -97,6 +97,24 @@ def load_layout(layouts: DataFrame, name: str, check: bool = True) -> tuple[Sect
     return check_layout(sections) if check else tuple(sorted(sections, key=lambda s: s.ordinal))
 
 
+def valid_layouts(layouts: DataFrame) -> dict[str, tuple[Section, ...]]:
+    """All layouts of a table that can cut a sheet, by name. Layouts are
+    configuration written by hand, so they fit on the driver."""
+    grouped: dict[str, list[Section]] = {}
+    for r in layouts.dropDuplicates(["layout", "ordinal"]).collect():
+        grouped.setdefault(r["layout"], []).append(
+            Section(r["ordinal"], r["title"], r["min_row"], r["max_row"], r["min_col"], r["max_col"],
+                    bool(r["page_break"]))
+        )
+    valid = {}
+    for name, sections in sorted(grouped.items()):
+        try:
+            valid[name] = check_layout(sections)
+        except LayoutError:
+            continue
+    return valid
+
+
 def layout_problem_column() -> F.Column:
     """First problem of a layout section row, in check order, or null.
 

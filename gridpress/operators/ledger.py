@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpress.functions import error_reason, record_id, site, utc_date
+from gridpress.operators.quantiles import exact_quantiles
 
 LEDGER_COLUMNS = ("id", "path", "modificationTime", "dest_path", "length", "error")
 
@@ -117,6 +118,20 @@ def status_by_site(ledger: DataFrame) -> DataFrame:
     )
 
 
+def landing_latency(appends: DataFrame) -> DataFrame:
+    """Per site, how long files wait between delivery and their ledger row.
+
+    ``appends`` are ledger rows with ``appended_at``. A file version waits
+    until its first row, in whole seconds rounded down; a site clock that
+    runs ahead gives a negative wait. Percentiles are waits that occur.
+    """
+    recorded = appends.groupBy("path", "modificationTime").agg(F.min("appended_at").alias("appended_at"))
+    micros = F.unix_micros("appended_at") - F.unix_micros("modificationTime")
+    waits = recorded.select(site("path").alias("site"), F.floor(micros / F.lit(1_000_000)).alias("seconds"))
+    per_site = exact_quantiles(waits, ["site"], "seconds", {"median_seconds": 0.5, "p95_seconds": 0.95})
+    return per_site.select("site", F.col("rows").alias("files"), "median_seconds", "p95_seconds", F.col("largest").alias("max_seconds"))
+
+
 def verify_record_ids(ledger: DataFrame) -> DataFrame:
     """Rows whose id differs from the id recomputed from time and path."""
     expected = record_id("modificationTime", "path")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpress.operators import batches as batch_ops
 from gridpress.operators import files as file_ops
 from gridpress.operators import ledger as ledger_ops
 from gridpress.operators.layouts import page_breaks as layout_page_breaks
@@ -69,6 +70,12 @@ def collision_overwrites(spark: SparkSession, d: str) -> DataFrame:
     return ledger_ops.collision_overwrites(_ledger(spark, d))
 
 
+def landing_latency(spark: SparkSession, d: str) -> DataFrame:
+    """How long each site's files wait for their ledger row; needs the ledger
+    with append times (``ledger_appends``)."""
+    return ledger_ops.landing_latency(read_table(spark, d, "ledger_appends"))
+
+
 def deduplicated_ledger(spark: SparkSession, d: str) -> DataFrame:
     return ledger_ops.dedupe_ledger(_ledger(spark, d))
 
@@ -105,6 +112,12 @@ def pending_by_site(spark: SparkSession, d: str) -> DataFrame:
     return file_ops.pending_by_site(_file_facts(spark, d), _ledger(spark, d))
 
 
+def balanced_batches(spark: SparkSession, d: str, batches: int = 64) -> DataFrame:
+    """Waiting workbooks split into batches of nearly equal bytes."""
+    waiting = file_ops.pending_workbooks(_file_facts(spark, d), _ledger(spark, d))
+    return batch_ops.balanced_batches(waiting, batches)
+
+
 # ------------------------------------------------------------ folder only
 
 

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from gridpress.functions import column_width
 from gridpress.operators import cells as cell_ops
 from gridpress.operators import sheets as sheet_ops
+from gridpress.operators import tables as table_ops
 from gridpress.operators.html import document_body, document_html, first_row_columns, section_markup
-from gridpress.operators.layouts import FALLBACK_LAYOUT, LayoutError, Section, check_layout, load_layout
+from gridpress.operators.layouts import FALLBACK_LAYOUT, Section, load_layout, valid_layouts
 from gridpress.operators.pdf import render_pdfs
 from gridpress.operators.sections import cut_sections, explode_positions, explode_sections, in_any_section
 from gridpress.session import fresh_dir
@@ -255,6 +256,12 @@ def select_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_ops.select_sheet(read_table(spark, tables_dir, "decoded_books"), DEFAULT_SHEET)
 
 
+def detect_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The separate tables of every sheet with their bounds, to find a layout
+    for irregular sheets."""
+    return table_ops.detect_tables(read_table(spark, tables_dir, "sheet_cells"))
+
+
 def near_miss_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_ops.near_miss_sheets(read_table(spark, tables_dir, "decoded_books"), DEFAULT_SHEET)
 
@@ -316,24 +323,6 @@ def sheet_name_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def valid_layouts(layouts: DataFrame) -> dict[str, tuple[Section, ...]]:
-    """All layouts of a table that can cut a sheet, by name. Layouts are
-    configuration written by hand, so they fit on the driver."""
-    grouped: dict[str, list[Section]] = {}
-    for r in layouts.dropDuplicates(["layout", "ordinal"]).collect():
-        grouped.setdefault(r["layout"], []).append(
-            Section(r["ordinal"], r["title"], r["min_row"], r["max_row"], r["min_col"], r["max_col"],
-                    bool(r["page_break"]))
-        )
-    valid = {}
-    for name, sections in sorted(grouped.items()):
-        try:
-            valid[name] = check_layout(sections)
-        except LayoutError:
-            continue
-    return valid
-
-
 def report_size_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PDF pages and bytes that each valid layout gives over all reports, to
     size the report stage before switching layouts."""

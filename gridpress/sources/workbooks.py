@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from gridpress.operators.batches import spread_by_bytes
 from gridpress.session import ship_package
 from gridpress.sources.xlsx import SheetStats, WorkbookError, open_workbook
 
@@ -84,19 +85,18 @@ def spread_files(files: DataFrame) -> DataFrame:
 
     A table of file bytes written in few row groups scans as very few
     partitions, which would put every decode in one task. When the scan
-    gives fewer partitions than the cluster has cores, the rows are
-    hash-partitioned by (path, modificationTime); scans that already split
-    widely, and streams, are left as they are. Call it on a scan (with
-    projections or filters only): counting the partitions of a plan that
-    shuffles would run that shuffle.
+    gives fewer partitions than the cluster has cores, the rows are packed
+    into tasks of nearly equal bytes; scans that already split widely, and
+    streams, are left as they are. Call it on a scan (with projections or
+    filters only): counting the partitions of a plan that shuffles would run
+    that shuffle. The rows have path and length.
     """
     if files.isStreaming:
         return files
     target = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() >= target:
         return files
-    keys = [c for c in ("path", "modificationTime") if c in files.columns] or [files.columns[0]]
-    return files.repartition(target, *keys)
+    return spread_by_bytes(files, target)
 
 
 def _keep_fields(df: DataFrame, keep: Sequence[str]) -> list[StructField]:

@@ -8,6 +8,8 @@ appends one ledger row per file exactly once. With the default
 most ``max_files_per_trigger`` files and stops by itself; the caller
 blocks until then. The checkpoint remembers every path seen, so a rerun
 only handles new paths and a crashed run resumes where it stopped.
+``start_pipeline`` returns at once; ``sinks.ledger.read_progress`` shows how
+far a run has come.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridpress.operators.layouts import FALLBACK_LAYOUT, Section, check_layout
 from gridpress.plans.conversion import convert_workbooks, ledger_rows
@@ -44,6 +47,8 @@ class PipelineSettings:
     on_error: str = "record"
     naming: str = "stem"
     record_sheet: bool = False
+    # Several runs may share a ledger; a named run marks its rows with its name.
+    run_name: str | None = None
     adopt_ledger: bool = False
     # A micro-batch's files are listed again when its plan is built; up to
     # this many are listed on the driver, more by a Spark job. None means the
@@ -65,6 +70,11 @@ class PipelineSettings:
             return self.checkpoint_path
         return self.dest_path.rstrip("/") + "/checkpoints"
 
+    @property
+    def commits_dir(self) -> str:
+        """Where the appended micro-batches are noted, with their progress."""
+        return f"{_physical(self.checkpoint, self.dest_mount)}/ledger_commits"
+
 
 def _physical(path: str, mount: Mount | None) -> str:
     return mount.to_physical(path) if mount else path
@@ -98,18 +108,20 @@ def conversion_stream(
     rows = ledger_rows(converted)
     if s.record_sheet:
         rows = rows.withColumn("sheet", F.lit(s.worksheet_name))
+    if s.run_name is not None:
+        rows = rows.withColumn("run_name", F.lit(s.run_name))
     return rows
 
 
-def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
-    """Run the job to completion over what the folder holds now.
-
-    Returns the ledger table as read after the run. Refuses to start on
-    missing settings, an invalid layout, or an existing ledger paired with a
-    new checkpoint (that pairing would reconvert old files), unless
-    ``adopt_ledger`` is set: then paths the ledger holds when the run
-    starts are dropped from the stream before conversion (a stream-static
-    anti-join), so their files are neither decoded nor rewritten.
+def start_pipeline(spark: SparkSession, s: PipelineSettings) -> StreamingQuery:
+    """Start the job over what the folder holds now; it stops by itself.
+
+    Refuses to start on missing settings, an invalid layout, or an existing
+    ledger paired with a new checkpoint (that pairing would reconvert old
+    files), unless ``adopt_ledger`` is set: then paths the ledger holds when
+    the run starts are dropped from the stream before conversion (a
+    stream-static anti-join), so their files are neither decoded nor
+    rewritten. For a named run only its own rows of the ledger count.
     """
     problems = s.problems()
     if problems:
@@ -119,6 +131,8 @@ def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
     ledger = create_ledger(spark, s.ledger_table, s.ledger_location)
     if s.record_sheet:
         ledger = evolve_ledger(spark, s.ledger_table, {"sheet": "STRING"})
+    if s.run_name is not None:
+        ledger = evolve_ledger(spark, s.ledger_table, {"run_name": "STRING"}).where(F.col("run_name") == s.run_name)
     checkpoint = _physical(s.checkpoint, s.dest_mount)
     fresh = not _hadoop_exists(spark, f"{checkpoint}/offsets")
     if fresh and not s.adopt_ledger and ledger.limit(1).count() > 0:
@@ -126,8 +140,7 @@ def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
             "refusing to start: the ledger has rows but the checkpoint is new; "
             "reset both together or set adopt_ledger"
         )
-    commits_dir = f"{checkpoint}/ledger_commits"
-    table = s.ledger_table
+    table, commits_dir = s.ledger_table, s.commits_dir
     known = ledger.select("path").distinct() if s.adopt_ledger else None
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -135,12 +148,17 @@ def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
 
     rows = conversion_stream(spark, s, layout, known)
     threshold = s.listing_threshold or s.max_files_per_trigger or 10_000
+    # a stream keeps the settings that the session has when it starts
     with session_conf(spark, LISTING_THRESHOLD_CONF, str(threshold)):
-        query = (
+        return (
             rows.writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
         )
-        query.awaitTermination()
-    return read_ledger(spark, table)
+
+
+def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
+    """Run the job to completion; returns the ledger table as read after it."""
+    start_pipeline(spark, s).awaitTermination()
+    return read_ledger(spark, s.ledger_table)

@@ -7,7 +7,7 @@ import pytest
 import os
 from pathlib import Path
 
-from gridpress.plans import ledger_reports, reference_sql, sheet_reports
+from gridpress.plans import experiments, ledger_reports, reference_sql, sheet_reports
 from oracle import assert_same_rows
 
 
@@ -27,7 +27,9 @@ LEDGER_JOBS = [
     "stale_reports", "new_files", "late_files", "largest_pending_files", "pending_by_site", "discover_files",
     "filter_workbooks", "record_ids", "output_paths", "skipped_files", "overwritten_files",
     "duplicate_contents", "validate_layouts", "page_breaks", "validate_settings", "collision_overwrites",
+    "landing_latency",
 ]
+EXPERIMENT_JOBS = ["experiment_register", "results_by_project"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -44,6 +46,13 @@ def test_ledger_jobs(spark, job, folder):
     assert_same_rows(getattr(ledger_reports, job)(spark, d), reference_sql(job), d)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", EXPERIMENT_JOBS)
+def test_experiment_jobs(spark, job, folder):
+    d = folder_of(folder)
+    assert_same_rows(getattr(experiments, job)(spark, d), reference_sql(job), d)
+
+
 def test_record_ids_do_not_depend_on_session_zone(spark, sf001):
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     try:
