@@ -66,12 +66,16 @@ def extract_measurements(spark: SparkSession, tables_dir: str, out: str | None =
     latest = files.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
     newest = files.join(latest, on=["path", "modificationTime"]).dropDuplicates(["path"])
     cells = write_table(workbook_cells(newest, sheet="Database", keep=("path",)), f"{root}/cells")
-    cells.where(F.col("error").isNotNull()).select("path", "error").write.parquet(f"{root}/failures")
+    table = cells.where((F.col("row") >= 8) & (F.col("col") >= 3))
+    failed = cells.where(F.col("error").isNotNull()).select("path", "error")
+    no_table = latest.select("path").join(table.select("path").union(failed.select("path")), "path", "left_anti")
+    no_table = no_table.withColumn("error", F.lit("no_table: no cell from row 8, column 3 on"))
+    failed.union(no_table).write.parquet(f"{root}/failures")
     text = F.when(F.col("kind") == "string", F.col("text"))
     header = F.max(F.when(F.col("row") == 8, text)).over(Window.partitionBy("path", "col"))
     sample = F.max(F.when(F.col("col") == 3, text)).over(Window.partitionBy("path", "row"))
-    table = cells.where((F.col("row") >= 8) & (F.col("col") >= 3)).select(
+    numbers = table.select(
         "path", "row", "col", header.alias("header"), sample.alias("sample"), F.col("num").alias("value"), "kind"
     )
-    numbers = table.where((F.col("row") > 8) & F.col("kind").isin("int", "float")).drop("kind")
+    numbers = numbers.where((F.col("row") > 8) & F.col("kind").isin("int", "float")).drop("kind")
     return write_table(numbers, f"{root}/measurements")

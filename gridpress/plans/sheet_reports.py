@@ -16,7 +16,6 @@ per book.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -325,18 +324,28 @@ def sheet_name_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_size_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PDF pages and bytes that each valid layout gives over all reports, to
-    size the report stage before switching layouts."""
+    size the report stage before switching layouts.
+
+    The cells that any layout needs are collected once per book, and every
+    layout is cut from that row. No valid layout gives no rows.
+    """
     books, cells, layouts = _tables(spark, tables_dir)
-    sizes = [
-        render_pdfs(book_sections(books, cells, layout), keep=["book_id"]).agg(
-            F.lit(name).alias("layout"),
-            F.count(F.lit(1)).alias("reports"),
-            F.sum(F.col("n_pages").cast("long")).alias("pages"),
-            F.sum(F.length("pdf").cast("long")).alias("bytes"),
-        )
-        for name, layout in valid_layouts(layouts).items()
-    ]
-    return reduce(DataFrame.unionAll, sizes)
+    valid = valid_layouts(layouts)
+    if not valid:
+        return spark.createDataFrame([], "layout string, reports long, pages long, bytes long")
+    on_sheet = cells.where(F.col("sheet") == F.lit(DEFAULT_SHEET))
+    arrays = cell_ops.sheet_cell_arrays(on_sheet, [s for layout in valid.values() for s in layout])
+    cut = sheet_ops.books_with_sheet(books, DEFAULT_SHEET).join(arrays, on="book_id", how="left")
+    for k, layout in enumerate(valid.values()):
+        cut = cut_sections(cut, layout, out=f"sections_{k}")
+    each = F.array(*[F.struct(F.lit(name).alias("layout"), F.col(f"sections_{k}").alias("sections")) for k, name in enumerate(valid)])
+    rendered = render_pdfs(cut.select(F.inline_outer(each)), keep=["layout"])
+    sizes = rendered.groupBy("layout").agg(
+        F.count("*").alias("reports"), F.sum("n_pages").alias("pages"), F.sum(F.length("pdf")).alias("bytes")
+    )
+    # a layout also has its row when no book holds the sheet
+    names = spark.createDataFrame([(name,) for name in valid], "layout string")
+    return names.join(sizes, "layout", "left").fillna(0, ["reports", "pages", "bytes"])
 
 
 def layout_coverage(spark: SparkSession, tables_dir: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
@@ -348,6 +357,8 @@ def layout_coverage(spark: SparkSession, tables_dir: str, sheet: str = DEFAULT_S
     chosen, so that Spark can split the join where a book is very large.
     """
     valid = valid_layouts(read_table(spark, tables_dir, "layouts"))
+    if not valid:
+        return spark.createDataFrame([], "layout string, filled long, covered long, share double")
     books = sheet_ops.books_with_sheet(read_table(spark, tables_dir, "decoded_books"), sheet)
     cells = (
         read_table(spark, tables_dir, "sheet_cells")

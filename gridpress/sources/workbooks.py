@@ -113,6 +113,7 @@ def _decode_one(
         wb = open_workbook(content or b"", max_unpacked)
         names = list(wb.sheet_names)
         wanted = names if sheet is None else [n for n in names if n == sheet][:1]
+        wb.check_other_parts(wanted)
         sheets = []
         for name in wanted:
             stats = SheetStats()
@@ -250,9 +251,11 @@ def workbook_cells(
                     wb = open_workbook(blobs[i].as_py() or b"", max_unpacked)
                     names = wb.sheet_names if sheet is None else [n for n in wb.sheet_names if n == sheet][:1]
                     if sheet is not None and not names:
+                        wb.check_other_parts(names)
                         raise WorkbookError(
                             "sheet_not_found", f"{sheet}; available: {', '.join(wb.sheet_names)}"
                         )
+                    wb.check_other_parts(names)
                     pending: list[tuple[str, object]] = []
                     sound = False
                     for name in names:

@@ -37,6 +37,7 @@ import math
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from xml.parsers import expat
@@ -64,6 +65,10 @@ _INT_TEXT = re.compile(r"[+-]?\d+")
 _CELL_REF = re.compile(r"([A-Za-z]{1,3})(\d+)")
 
 
+# What reading a damaged, missing or encrypted part of an archive raises.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, KeyError, RuntimeError)
+
+
 class WorkbookError(Exception):
     """A workbook that cannot be decoded, with a reason word."""
 
@@ -212,6 +217,25 @@ class Workbook:
     shared: list[str] = field(default_factory=list)
     style_kinds: list[str] = field(default_factory=list)
     max_unpacked: int | None = None
+    read_parts: set[str] = field(default_factory=set)
+
+    def check_other_parts(self, names: list[str]) -> None:
+        """Read all parts that decoding the sheets ``names`` leaves out, so
+        that damage or a document type declaration anywhere shows."""
+        done = self.read_parts | {part for name, part in zip(self.sheet_names, self.sheet_parts, strict=True) if name in names}
+        for info in self.archive.infolist():
+            part = info.filename
+            if part in done or info.is_dir():
+                continue
+            if part.lower().endswith((".xml", ".rels")):
+                _parse_part(self.archive, part)
+                continue
+            try:
+                with self.archive.open(part) as f:
+                    while f.read(1 << 20):
+                        pass
+            except _UNREADABLE as e:
+                raise WorkbookError("corrupt_workbook", f"cannot read {part}: {e}") from None
 
     def iter_cells(
         self,
@@ -355,15 +379,16 @@ class Workbook:
                 p.Parse(b"", True)
         except expat.ExpatError as e:
             raise WorkbookError("corrupt_workbook", f"bad XML in {part}: {e}") from None
-        except (zipfile.BadZipFile, EOFError, OSError) as e:
+        except _UNREADABLE as e:
             raise WorkbookError("corrupt_workbook", f"cannot read {part}: {e}") from None
         if out:
             yield out
 
 
-def _parse_part(archive: zipfile.ZipFile, part: str, start, end=None, text=None) -> None:
+def _parse_part(archive: zipfile.ZipFile, part: str, start=None, end=None, text=None) -> None:
     p = _parser()
-    p.StartElementHandler = start
+    if start:
+        p.StartElementHandler = start
     if end:
         p.EndElementHandler = end
     if text:
@@ -373,7 +398,7 @@ def _parse_part(archive: zipfile.ZipFile, part: str, start, end=None, text=None)
             p.ParseFile(f)
     except expat.ExpatError as e:
         raise WorkbookError("corrupt_workbook", f"bad XML in {part}: {e}") from None
-    except (zipfile.BadZipFile, EOFError, OSError, KeyError) as e:
+    except _UNREADABLE as e:
         raise WorkbookError("corrupt_workbook", f"cannot read {part}: {e}") from None
 
 
@@ -448,14 +473,17 @@ def open_workbook(content: bytes, max_unpacked: int | None = None) -> Workbook:
         parts,
         flags["date1904"],
         max_unpacked=max_unpacked,
+        read_parts={wb_part},
     )
     for _rid, typ, target in rels:
         if typ.endswith(_REL_SHARED_STRINGS) and target in names:
             sst = _SharedStrings()
             _parse_part(archive, target, sst.start, sst.end, sst.text)
+            wb.read_parts.add(target)
             wb.shared = sst.items
         elif typ.endswith(_REL_STYLES) and target in names:
             wb.style_kinds = _style_kinds(archive, target)
+            wb.read_parts.add(target)
     return wb
 
 

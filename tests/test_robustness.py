@@ -11,7 +11,7 @@ from gridpress.plans import sheet_reports
 from gridpress.plans.folder_decoding import decoded_books_frame, extract_measurements
 from gridpress.sinks.files import write_files
 from gridpress.sources.files import list_files
-from gridpress.sources.workbooks import workbook_cells
+from gridpress.sources.workbooks import read_workbooks, workbook_cells
 from gridpress.streaming import aggregates
 
 
@@ -32,6 +32,27 @@ def test_a_damaged_sheet_gives_one_error_row_at_any_size(spark):
     assert [tuple(r)[1:] for r in found.collect()] == [(10, 0), (0, 1), (40_000, 0), (0, 1)]
 
 
+def test_damage_outside_the_chosen_sheet_shows(spark):
+    good = [("Database", numbers(3)), ("Notes", numbers(2))]
+    declared = '<?xml version="1.0"?><!DOCTYPE note [<!ENTITY e "x">]><note/>'
+    books = {
+        "sound": workbook(good, extra={"docProps/core.xml": "<a/>", "xl/media/image1.png": "no XML <"}),
+        "broken sheet": workbook([good[0], ("Notes", "<row><c></row>")]),
+        "declaration": workbook(good, extra={"docProps/core.xml": declared}),
+        "broken links": workbook(good, extra={"xl/worksheets/_rels/sheet2.xml.rels": "<Relationships>"}),
+        "no sheet, but damage": workbook([("Other", numbers(1)), ("Notes", "<row><c></row>")]),
+    }
+    image = workbook(good, extra={"xl/media/image1.png": "0123456789" * 50})
+    at = image.index(b"image1.png") + 14
+    books["damaged image"] = image[:at] + bytes([image[at] ^ 255]) + image[at + 1 :]
+    files = file_rows(spark, *books.values())
+    errors = ["corrupt_workbook"] * 5
+    nested = read_workbooks(files, sheet="Database").orderBy("path").collect()
+    assert [(r["error"] or "").split(":")[0] for r in nested] == ["", *errors]
+    flat = workbook_cells(files, sheet="Database").where("error is not null").orderBy("path").collect()
+    assert [r["error"].split(":")[0] for r in flat] == errors
+
+
 def test_an_empty_shared_string_cell_is_no_damage(spark):
     book = workbook([("Database", '<row r="1"><c r="A1" t="s"><v></v></c><c r="B1"><v>2</v></c></row>')], shared=[])
     assert workbook_cells(file_rows(spark, book)).where("error is not null").count() == 0
@@ -82,13 +103,30 @@ def test_measurements_of_the_main_table(spark, tmp_path):
         f'<row r="9">{cell("B9", 1)}{cell("C9", "s-1", text)}{cell("D9", 7.5)}{cell("E9", 4)}{cell("F9", "8", text)}</row>'
         f'<row r="10">{cell("C10", 12)}{cell("D10", 1, " t=" + chr(34) + "b" + chr(34))}</row>'
     )
-    file_rows(spark, workbook([("Database", rows)]), b"no zip").write.parquet(f"{tmp_path}/in/landing_files.parquet")
+    head = workbook([("Database", f'<row r="1">{cell("D1", 5)}</row>')])
+    file_rows(spark, workbook([("Database", rows)]), b"no zip", head, workbook([("Database", "")])).write.parquet(f"{tmp_path}/in/landing_files.parquet")
     found = extract_measurements(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert {tuple(r)[1:] for r in found.collect()} == {
         (9, 4, "pH", "s-1", 7.5), (9, 5, None, "s-1", 4.0), (10, 3, "Sample", None, 12.0)
     }
-    failures = spark.read.parquet(f"{tmp_path}/out/failures").collect()
-    assert [r["path"] for r in failures] == ["file:/in/1.xlsx"] and failures[0]["error"].startswith("corrupt_workbook")
+    failures = {r["path"]: r["error"].split(":")[0] for r in spark.read.parquet(f"{tmp_path}/out/failures").collect()}
+    assert failures == {"file:/in/1.xlsx": "corrupt_workbook", "file:/in/2.xlsx": "no_table", "file:/in/3.xlsx": "no_table"}
+
+
+def test_no_valid_layout_gives_no_rows(spark, odd, tmp_path):
+    for name in ("decoded_books", "sheet_cells", "layouts"):
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        table = table.where("layout = 'reversed'") if name == "layouts" else table
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert sheet_reports.report_size_by_layout(spark, str(tmp_path)).count() == 0
+    assert sheet_reports.layout_coverage(spark, str(tmp_path)).count() == 0
+
+
+def test_sizes_of_all_layouts_are_those_of_each(spark, odd):
+    found = {r["layout"]: tuple(r)[1:] for r in sheet_reports.report_size_by_layout(spark, odd).collect()}
+    for layout in ("standard", "overlap"):
+        alone = sheet_reports.pdf_page_counts(spark, odd, layout).agg(F.count("*"), F.sum("n_pages"), F.sum("pdf_bytes"))
+        assert found[layout] == tuple(alone.first())
 
 
 def test_listing_reaches_subfolders(spark, tmp_path):
