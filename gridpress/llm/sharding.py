@@ -21,7 +21,7 @@ RANGE_BITS = 14
 
 
 def interleave_shards(
-    docs: DataFrame, shards: int, key: Column, order: Sequence[str], source: str = "source"
+    docs: DataFrame, shards: int, key: Column, order: Sequence[str], source: str = "source", apart: int = 1
 ) -> DataFrame:
     """Assign each row a shard (0 to ``shards`` - 1) and a slot within it.
 
@@ -29,7 +29,10 @@ def interleave_shards(
     ``order`` names columns that break its ties. Shard counts differ by one
     at most, slots are gapless from 0, and each shard holds every source in
     proportion. Rows equal in all of these are interchangeable. A null
-    source is a source of its own. Adds ``shard`` and ``slot`` (renamed
+    source is a source of its own. Rows that follow each other in their
+    source's order, as repeated rows do, are dealt to ``apart`` stretches of
+    it in turn: up to so many copies of a row stand far from each other, in
+    shards of their own if there are at least four times as many. Adds ``shard`` and ``slot`` (renamed
     with trailing underscores if taken); an empty frame stays empty.
     """
     own = [F.col(f"`{c}`") for c in docs.columns]
@@ -50,13 +53,18 @@ def interleave_shards(
     )
     ties = [F.col(f"`{c}`") for c in order]
     within = Window.partitionBy(g, r).orderBy(k, *ties)
+    # the source's order is read row by row from a table of ``apart`` columns
+    # and written column by column; the first columns may have a row more
+    rank, column = F.col(n) + F.col(before) - 1, (F.col(n) + F.col(before) - 1) % apart
+    full, longer = F.floor(F.col(total) / apart), F.col(total) % apart
+    dealt = column * full + F.least(column, longer) + F.floor(rank / apart)
     ranked = (
         keyed.withColumn(n, F.row_number().over(within))
         .join(offsets, [g, r])
         .select(
             *own,
             k,
-            ((F.col(n) + F.col(before) - F.lit(0.5)) / F.col(total)).alias(f),
+            (((dealt if apart > 1 else rank) + F.lit(0.5)) / F.col(total)).alias(f),
         )
         .withColumn(b, F.floor(F.col(f) * (1 << RANGE_BITS)))
     )
