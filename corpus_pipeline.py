@@ -58,8 +58,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents into shards that all match the mixture; adds shard and slot."""
-    return interleave_shards(docs, SHARDS, F.xxhash64(F.lit(9), "doc_id", "text"), ["doc_id"])
+    """Deal the documents into shards that all match the mixture; adds shard and slot.
+
+    Documents that the mixture repeats have their copies in different shards.
+    """
+    return interleave_shards(docs, SHARDS, F.xxhash64(F.lit(9), "doc_id", "text"), ["doc_id"], apart=SHARDS // 4)
 
 
 STAGES = [
