@@ -80,7 +80,7 @@ def _sorted_keys(s: Section, inside: Column, last_row: Column, pad_rows: bool) -
     much cheaper than sorting structs.
     """
     n_cols = s.n_cols
-    n = _n_rows(s, last_row, pad_rows) * F.lit(n_cols)
+    n = _n_rows(s, last_row, pad_rows).cast("long") * n_cols
     cell_keys = F.transform(
         inside,
         lambda x, j: F.shiftleft(
@@ -91,7 +91,7 @@ def _sorted_keys(s: Section, inside: Column, last_row: Column, pad_rows: bool) -
     filler_keys = F.when(
         n > 0,
         F.transform(
-            F.sequence(F.lit(0), n - 1), lambda i: F.shiftleft(i.cast("bigint") * 2 + 1, _INDEX_BITS)
+            F.sequence(F.lit(0).cast("long"), n - 1), lambda i: F.shiftleft(i * 2 + 1, _INDEX_BITS)
         ),
     ).otherwise(F.array().cast("array<bigint>"))
     return F.array_sort(F.concat(cell_keys, filler_keys))
@@ -149,7 +149,8 @@ def cut_sections(
     Each struct holds ``ordinal``, ``title``, ``page_break``, ``min_row``,
     ``min_col``, ``n_rows``, ``n_cols`` and ``texts`` (row-major, null where
     no cell). ``cells`` is an array of (row, col, text) structs; repeated
-    copies of a cell are harmless. A section holds at most 2**24 cells.
+    copies of a cell are harmless. A grid stands in one row, so this suits
+    sections that a report can show; see ``ranges`` for larger ones.
     """
     layout = check_layout(layout)
     if not layout:

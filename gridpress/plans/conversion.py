@@ -25,7 +25,7 @@ from gridpress.functions import output_path, record_id
 from gridpress.operators.layouts import Section, check_layout
 from gridpress.operators.pdf import render_pdfs
 from gridpress.operators.sections import cut_sections
-from gridpress.sinks.files import Mount, write_files
+from gridpress.sinks.files import Mount, publish_files, write_files
 from gridpress.sources.workbooks import chosen_sheet, read_workbooks
 
 FILE_KEEP = ("path", "modificationTime", "length")
@@ -98,6 +98,7 @@ def convert_workbooks(
     mount: Mount | None = None,
     on_error: str = "record",
     naming: str = "stem",
+    results: str | None = None,
 ) -> DataFrame:
     """Convert each file row to a PDF report, one output row per input row.
 
@@ -107,6 +108,10 @@ def convert_workbooks(
     ``dest_path`` (null when the file failed), ``error`` and ``n_pages``.
     PDFs are written to ``dest_path`` (through ``mount`` when given) from
     the executors. No row is filtered out: repeated rows convert again.
+
+    The conversion runs whenever the result is read, as a stream needs it.
+    With a new folder ``results`` it runs once, now: the outcomes are stored
+    there, and the reports appear when all of them are written.
     """
     if on_error not in ("record", "fail"):
         raise ValueError("on_error must be 'record' or 'fail'")
@@ -122,7 +127,11 @@ def convert_workbooks(
     rendered = rendered.withColumn(
         "dest_path", F.when(F.col("error").isNull() & F.col("pdf_error").isNull(), F.col("dest_path"))
     )
-    written = write_files(rendered, keep=keep + ["pdf_error", "n_pages"], path="dest_path", data="pdf", mount=mount)
+    outcome = [*keep, "pdf_error", "n_pages"]
+    if results is None:
+        written = write_files(rendered, keep=outcome, mount=mount)
+    else:
+        written = publish_files(rendered, outcome, dest_folder, results, mount=mount)
     error = F.coalesce(F.col("error"), F.col("pdf_error"), F.col("write_error"))
     out = written.select(
         "path",

@@ -52,10 +52,13 @@ def convert_table(
     sheet: str = "Database",
     mount: Mount | None = None,
 ) -> DataFrame:
-    """``convert_files`` on a scanned table of file rows, spread first so a
-    table written in few row groups still decodes on every core."""
-    cols = ["path", "modificationTime", "length", "content"]
-    return convert_workbooks(spread_files(files.select(*cols)), layout, dest_folder, sheet, mount)
+    """Convert every row of a scanned table of files, once; returns the outcomes.
+
+    The rows are spread first, so a table written in few row groups still
+    decodes on every core.
+    """
+    files = spread_files(files.select("path", "modificationTime", "length", "content"))
+    return convert_workbooks(files, layout, dest_folder, sheet, mount, results=fresh_dir(files.sparkSession, "converted"))
 
 
 def retry_failed(

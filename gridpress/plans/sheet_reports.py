@@ -16,6 +16,7 @@ per book.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from gridpress.operators import tables as table_ops
 from gridpress.operators.html import document_body, document_html, first_row_columns, section_markup
 from gridpress.operators.layouts import FALLBACK_LAYOUT, Section, load_layout, valid_layouts
 from gridpress.operators.pdf import render_pdfs
+from gridpress.operators.pdf_text import with_pdf_text, without_space
+from gridpress.operators.ranges import is_large, range_positions
 from gridpress.operators.sections import cut_sections, explode_positions, explode_sections, in_any_section
 from gridpress.session import fresh_dir
 from gridpress.sources.tables import read_table
@@ -72,6 +75,39 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
 # ---------------------------------------------------------------- ranges
 
 
+def _extents(books: DataFrame, on_sheet: DataFrame, sheet: str, require_cells: bool) -> DataFrame:
+    """Workbooks as in ``book_sections``, with their sheet's last row."""
+    held = books.select("book_id").distinct() if require_cells else sheet_ops.books_with_sheet(books, sheet)
+    last = on_sheet.groupBy("book_id").agg(F.max("row").alias("last_row"))
+    return held.join(last, "book_id", "inner" if require_cells else "left")
+
+
+def section_positions(
+    books: DataFrame,
+    cells: DataFrame,
+    layout: Sequence[Section],
+    sheet: str = DEFAULT_SHEET,
+    pad_rows: bool = False,
+    require_cells: bool = True,
+) -> DataFrame:
+    """Flat positions of all sections: book_id, ordinal, title, row, col, text.
+
+    Sections up to the size of a report are cut from one row per workbook,
+    larger ones row by row; both give the same positions.
+    """
+    small = [s for s in layout if not is_large(s)]
+    found = []
+    if small or not layout:
+        cut = book_sections(books, cells, small, sheet, pad_rows, require_cells)
+        found.append(explode_positions(cut, ["book_id"]))
+    on_sheet = cells.where(F.col("sheet") == F.lit(sheet))
+    for s in layout:
+        if is_large(s):
+            positions = range_positions(_extents(books, on_sheet, sheet, require_cells), on_sheet, s, pad_rows)
+            found.append(positions.select("book_id", F.lit(s.ordinal).alias("ordinal"), F.lit(s.title).alias("title"), "row", "col", "text"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def extract_range_frame(
     decoded_books: DataFrame,
     sheet_cells: DataFrame,
@@ -79,11 +115,9 @@ def extract_range_frame(
     sheet: str = DEFAULT_SHEET,
     pad_rows: bool = False,
 ) -> DataFrame:
-    """Flat positions of one rectangle: book_id, row, col, text."""
-    cut = book_sections(
-        decoded_books, sheet_cells, (section,), sheet, pad_rows=pad_rows, require_cells=not pad_rows
-    )
-    return explode_positions(cut, ["book_id"]).select("book_id", "row", "col", "text")
+    """Flat positions of one rectangle of any size: book_id, row, col, text."""
+    found = section_positions(decoded_books, sheet_cells, (section,), sheet, pad_rows, require_cells=not pad_rows)
+    return found.select("book_id", "row", "col", "text")
 
 
 def extract_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,8 +135,7 @@ def extract_range_padded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_sections(spark: SparkSession, tables_dir: str, layout: str = "standard_wide") -> DataFrame:
     """All sections of a layout, in order, as flat positions; overlaps repeat."""
     books, cells, layouts = _tables(spark, tables_dir)
-    cut = book_sections(books, cells, load_layout(layouts, layout), require_cells=True)
-    return explode_positions(cut, ["book_id"]).select(
+    return section_positions(books, cells, load_layout(layouts, layout)).select(
         "book_id", "ordinal", "title", "row", "col", "text"
     )
 
@@ -290,6 +323,12 @@ def pdf_page_counts(spark: SparkSession, tables_dir: str, layout: str = "standar
     return rendered.select("book_id", "n_pages", F.length("pdf").cast("long").alias("pdf_bytes"))
 
 
+def report_text(spark: SparkSession, tables_dir: str, layout: str = "standard") -> DataFrame:
+    """Text of each book's PDF report, read back from the PDF without white space."""
+    rendered = render_pdfs(_standard_cut(spark, tables_dir, layout), keep=["book_id"])
+    return with_pdf_text(rendered).select("book_id", without_space("text").alias("text"))
+
+
 # ---------------------------------------------------------- written tables
 
 

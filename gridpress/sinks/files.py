@@ -6,6 +6,9 @@ writes its rows' bytes to a hidden temporary file in the destination
 folder and renames it over the target, so a reader never sees a partial
 file and a retried task simply replaces the file with identical bytes.
 
+``write_files`` is lazy: its files are written whenever its result is read.
+``publish_files`` writes them once, and shows them only when all are there.
+
 Destinations must be on a file system every executor mounts (a shared
 volume). A ``Mount`` maps the logical location recorded in tables (for
 example ``/out/reports``) to where that volume is mounted locally.
@@ -15,12 +18,14 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gridpress.session import local_path, ship_package
@@ -110,3 +115,73 @@ def write_files(
             )
 
     return df.select(*inputs).mapInArrow(write, out_schema)
+
+
+def _move_file(source: str, target: str) -> None:
+    """Give a finished file its name; a repeated attempt finds it in place."""
+    try:
+        os.makedirs(os.path.dirname(target) or ".", exist_ok=True)
+        os.replace(source, target)
+    except FileNotFoundError:
+        if not os.path.exists(target):
+            raise
+
+
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from an executor, since the driver may not mount it."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shutil.rmtree(folder, ignore_errors=True)
+            yield batch
+
+    spark.range(1, numPartitions=1).mapInArrow(remove, "id long").collect()
+
+
+def publish_files(
+    df: DataFrame,
+    keep: Sequence[str],
+    folder: str,
+    results: str,
+    path: str = "dest_path",
+    data: str = "pdf",
+    mount: Mount | None = None,
+) -> DataFrame:
+    """Write each row's ``data`` to its ``path`` below ``folder``, exactly once.
+
+    The rows are worked out now, whatever is done with the returned table:
+    ``keep`` and ``write_error`` as in ``write_files``, stored at the new
+    folder ``results``. Files first go to a hidden folder and are moved when
+    all of them are written, so a job that fails leaves the earlier files as
+    they were. Of rows with the same path any one gives the file.
+    """
+    spark, keep = df.sparkSession, list(keep)
+    hidden = f"{folder.rstrip('/')}/.writing-{uuid.uuid4().hex}"
+    waiting = F.when(F.col(path).isNotNull() & F.col(data).isNotNull(), F.concat(F.lit(hidden + "/"), F.expr("uuid()")))
+    kept = [c for c in dict.fromkeys([*keep, path])]
+    try:
+        # stored before they are written, so that each row keeps its hidden name
+        named = df.select(*dict.fromkeys([*kept, data])).withColumn("_waiting", waiting)
+        write_files(named, [*kept, "_waiting"], "_waiting", data, mount).write.parquet(f"{results}/written")
+        written = spark.read.parquet(f"{results}/written")
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                errors = batch.column("write_error").to_pylist()
+                names = zip(batch.column("_waiting").to_pylist(), batch.column(path).to_pylist(), strict=True)
+                for i, (source, target) in enumerate(names):
+                    if source is None or errors[i] is not None:
+                        continue
+                    source, target = (local_path(mount.to_physical(x) if mount else x) for x in (source, target))
+                    try:
+                        _move_file(source, target)
+                    except OSError as e:
+                        errors[i] = f"write_failed: {e}"
+                columns = [batch.column(c) for c in keep]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(errors, pa.string())], [*keep, "write_error"])
+
+        schema = StructType([*[df.schema[c] for c in keep], StructField("write_error", StringType())])
+        written.mapInArrow(move, schema).write.parquet(f"{results}/published")
+    finally:
+        _remove_folder(spark, local_path(mount.to_physical(hidden) if mount else hidden))
+    return spark.read.parquet(f"{results}/published")

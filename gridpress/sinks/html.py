@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpress.sinks.files import Mount, write_files
+from gridpress.session import fresh_dir
+from gridpress.sinks.files import Mount, publish_files
 
 
 def export_html(
@@ -13,9 +14,9 @@ def export_html(
 ) -> DataFrame:
     """Write ``html`` of each row to '<dest_folder>/<key>.html'.
 
-    Returns ``key``, ``dest_path`` and ``error`` (null on success). Files are
-    replaced atomically, so an interrupted rewrite never leaves a partial
-    file.
+    Returns ``key``, ``dest_path`` and ``error`` (null on success). The files
+    are written once, when this is called, and appear when all of them are
+    there.
     """
     folder = dest_folder.rstrip("/")
     with_dest = reports.select(
@@ -23,5 +24,6 @@ def export_html(
         F.concat(F.lit(folder + "/"), F.col(key).cast("string"), F.lit(".html")).alias("dest_path"),
         F.encode("html", "UTF-8").alias("data"),
     )
-    written = write_files(with_dest, keep=[key, "dest_path"], path="dest_path", data="data", mount=mount)
+    results = fresh_dir(reports.sparkSession, "html-files")
+    written = publish_files(with_dest, [key, "dest_path"], folder, results, data="data", mount=mount)
     return written.select(key, "dest_path", F.col("write_error").alias("error"))

@@ -81,3 +81,28 @@ def test_report_sizes_add_up_over_books(spark, odd):
     one = sheet_reports.pdf_page_counts(spark, odd).agg(F.count("*"), F.sum("n_pages"), F.sum("pdf_bytes")).first()
     assert tuple(sizes["standard"])[1:] == tuple(one)
     assert all(r["pages"] >= r["reports"] == one[0] for r in sizes.values()) and len(sizes) > 3
+
+
+def test_report_text_equals_titles_and_cells(spark, odd):
+    from gridpress.plans import sheet_reports
+    from gridpress.operators.pdf_text import without_space
+    from pyspark.sql import functions as F
+
+    books, cells, layouts = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("decoded_books", "sheet_cells", "layouts"))
+    cut = sheet_reports.book_sections(books, cells, sheet_reports.load_layout(layouts, "standard"))
+    body = F.transform("sections", lambda s: F.concat(
+        s["title"], F.when(s["n_rows"] == 0, "No data").otherwise(F.array_join(s["texts"], ""))))
+    expected = cut.select("book_id", without_space(F.array_join(body, "")).alias("text"))
+    found = sheet_reports.report_text(spark, odd)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in expected.collect()}
+    assert found.count() > 50
+
+
+def test_text_is_read_back_in_order_across_pages(spark):
+    from gridpress.operators.pdf_text import with_pdf_text
+
+    texts = ["x" * 9000 + "end", "(a) \\ BDC EMC <41> Tj", "“€” ½", "שלום 試料 🙂", "/Place [9 9 9]>> BDC BT (q) Tj", "tab\there"]
+    pdf, pages = render_pdf([section("One (1)", [texts[:2], texts[2:4], texts[4:]]), section("Two", [])])
+    rows = spark.createDataFrame([(1, bytearray(pdf)), (2, None)], "id int, pdf binary")
+    found = {r["id"]: r["text"] for r in with_pdf_text(rows).collect()}
+    assert pages > 1 and found == {1: "".join(["One (1)", *texts, "Two", "No data"]), 2: None}

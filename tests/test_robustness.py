@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from xlsx_parts import workbook
 
 from gridpress.plans import sheet_reports
 from gridpress.plans.folder_decoding import decoded_books_frame, extract_measurements
-from gridpress.sinks.files import write_files
+from gridpress.sinks.files import Mount, publish_files, write_files
 from gridpress.sources.files import list_files
 from gridpress.sources.workbooks import read_workbooks, workbook_cells
 from gridpress.streaming import aggregates
@@ -84,6 +85,31 @@ def test_unmounted_destinations_are_reported(spark, tmp_path):
     assert (tmp_path / "b.pdf").read_bytes() == b"y"
 
 
+def test_published_files_are_written_once(spark, tmp_path):
+    out = tmp_path / "out"
+    rows = [("a", "/r/a.txt", bytearray(b"1")), ("b", "/r/sub/b.txt", bytearray(b"2")), ("c", None, bytearray(b"3")), ("d", "/r/d.txt", None)]
+    files = spark.createDataFrame(rows, "name string, dest_path string, data binary")
+    found = publish_files(files, ["name"], "/r", f"file:{tmp_path}/results", data="data", mount=Mount("/r", str(out)))
+    times = {p: p.stat().st_mtime_ns for p in out.rglob("*") if p.is_file()}
+    assert {p.name: p.read_text() for p in times} == {"a.txt": "1", "b.txt": "2"}
+    for _ in range(2):
+        assert sorted(map(tuple, found.collect())) == [(x, None) for x in "abcd"]
+    assert {p: p.stat().st_mtime_ns for p in out.rglob("*") if p.is_file()} == times
+    assert not list(out.glob(".*"))
+
+
+def test_a_failed_job_leaves_earlier_files_alone(spark, tmp_path):
+    out = tmp_path / "out"
+    out.mkdir()
+    (out / "7.txt").write_text("earlier")
+    rows = spark.range(40).repartition(4).select(F.concat(F.lit("/r/"), "id", F.lit(".txt")).alias("dest_path"), "id")
+    fails = F.when(F.col("id") == 33, F.raise_error(F.lit("broken"))).otherwise(F.lit("new"))
+    files = rows.withColumn("data", F.encode(fails.cast("string"), "UTF-8"))
+    with pytest.raises(Exception, match="broken"):
+        publish_files(files, ["id"], "/r", f"file:{tmp_path}/results", data="data", mount=Mount("/r", str(out)))
+    assert [(p.name, p.read_text()) for p in out.iterdir()] == [("7.txt", "earlier")]
+
+
 def test_totals_stream_tables_of_several_files(spark, sf0001, tmp_path):
     for name in ("conversion_ledger", "landing_files"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
