@@ -169,6 +169,28 @@ def collision_overwrites(ledger: DataFrame) -> DataFrame:
     ).where(F.col("overwritten_by") != F.col("path"))
 
 
+def lost_reports(appends: DataFrame) -> DataFrame:
+    """Reports that another path's report of the same name replaced.
+
+    ``appends`` are ledger rows with ``appended_at``, when the report was
+    written. Each path counts at its latest report of a name; of reports
+    written at the same time nobody can tell which one stands, so all are
+    lost. Returns dest_path, path and modificationTime.
+    """
+    latest = F.max(F.struct("appended_at", "modificationTime"))
+    reports = appends.where(F.col("dest_path").isNotNull()).groupBy("dest_path", "path").agg(latest.alias("v"))
+    reports = reports.select("dest_path", "path", "v.*")
+    # paths are counted per time first, so a name that very many share is no hot key
+    newest = (
+        reports.groupBy("dest_path", "appended_at")
+        .agg(F.count("*").alias("paths"))
+        .groupBy("dest_path")
+        .agg(F.max(F.struct("appended_at", "paths")).alias("newest"))
+    )
+    stands = (F.col("appended_at") == F.col("newest.appended_at")) & (F.col("newest.paths") == 1)
+    return reports.join(newest, "dest_path").where(~stands).select("dest_path", "path", "modificationTime")
+
+
 def missing_sources(ledger: DataFrame, files: DataFrame) -> DataFrame:
     """Ledger paths no longer anywhere in the landing folder."""
     landing_paths = files.select("path").distinct()

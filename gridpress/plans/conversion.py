@@ -115,34 +115,46 @@ def convert_workbooks(
     """
     if on_error not in ("record", "fail"):
         raise ValueError("on_error must be 'record' or 'fail'")
-    given_id = "id" in files.columns
-    keep_in = FILE_KEEP + (("id",) if given_id else ())
-    cut = workbook_sections(files, layout, sheet, keep=keep_in)
-    if not given_id:
-        cut = cut.withColumn("id", record_id("modificationTime", "path"))
-    cut = with_destination(cut, dest_folder, naming)
+    if "id" not in files.columns:
+        files = files.withColumn("id", record_id("modificationTime", "path"))
+    named = with_destination(files, dest_folder, naming).withColumnRenamed("dest_path", "report_path")
+    out = convert_to_paths(named, layout, "report_path", sheet, mount, folder=dest_folder, results=results)
+    return fail_on_error(out) if on_error == "fail" else out
+
+
+def convert_to_paths(
+    files: DataFrame,
+    layout: Sequence[Section],
+    report_path: str,
+    sheet: str = "Database",
+    mount: Mount | None = None,
+    keep: Sequence[str] = (),
+    folder: str | None = None,
+    results: str | None = None,
+) -> DataFrame:
+    """``convert_workbooks`` to the destination that each row names.
+
+    The columns ``keep`` are handed through. With ``results`` all
+    destinations lie below ``folder``.
+    """
+    if "id" not in files.columns:
+        files = files.withColumn("id", record_id("modificationTime", "path"))
+    facts = [*FILE_KEEP, "id", *keep]
+    cut = workbook_sections(files, layout, sheet, keep=[*facts, report_path])
     cut = cut.withColumn("sections", F.when(F.col("error").isNull(), F.col("sections")))
-    keep = ["path", "modificationTime", "length", "id", "dest_path", "error"]
-    rendered = render_pdfs(cut, keep=keep)
+    rendered = render_pdfs(cut, keep=[*facts, report_path, "error"])
     rendered = rendered.withColumn(
-        "dest_path", F.when(F.col("error").isNull() & F.col("pdf_error").isNull(), F.col("dest_path"))
+        "dest_path", F.when(F.col("error").isNull() & F.col("pdf_error").isNull(), F.col(report_path))
     )
-    outcome = [*keep, "pdf_error", "n_pages"]
+    outcome = [*facts, "dest_path", "error", "pdf_error", "n_pages"]
     if results is None:
         written = write_files(rendered, keep=outcome, mount=mount)
     else:
-        written = publish_files(rendered, outcome, dest_folder, results, mount=mount)
+        written = publish_files(rendered, outcome, folder, results, mount=mount)
     error = F.coalesce(F.col("error"), F.col("pdf_error"), F.col("write_error"))
-    out = written.select(
-        "path",
-        "modificationTime",
-        "length",
-        "id",
-        F.when(error.isNull(), F.col("dest_path")).alias("dest_path"),
-        error.alias("error"),
-        "n_pages",
+    return written.select(
+        *facts, F.when(error.isNull(), F.col("dest_path")).alias("dest_path"), error.alias("error"), "n_pages"
     )
-    return fail_on_error(out) if on_error == "fail" else out
 
 
 def ledger_rows(converted: DataFrame) -> DataFrame:

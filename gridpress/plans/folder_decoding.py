@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpress.functions import record_id
 from gridpress.operators import files as file_ops
+from gridpress.operators.versions import with_contents
 from gridpress.plans.sheet_reports import write_table
 from gridpress.session import fresh_dir
 from gridpress.sources.tables import read_table
@@ -23,7 +24,7 @@ BOOK_KEEP = ("book_id", "path", "modificationTime", "length")
 
 def seen_workbook_bytes(files: DataFrame) -> DataFrame:
     """Listed workbook paths at their first version, with id and bytes."""
-    first = file_ops.seen_workbooks(files.select("path", "modificationTime", "length", "content"), "content")
+    first = with_contents(file_ops.seen_workbooks(files), files)
     return first.withColumn("book_id", record_id("modificationTime", "path"))
 
 
@@ -64,7 +65,7 @@ def extract_measurements(spark: SparkSession, tables_dir: str, out: str | None =
     root = out or fresh_dir(spark, "measurements")
     files = file_ops.workbook_files(file_ops.listed_files(read_table(spark, tables_dir, "landing_files")))
     latest = files.groupBy("path").agg(F.max("modificationTime").alias("modificationTime"))
-    newest = files.join(latest, on=["path", "modificationTime"]).dropDuplicates(["path"])
+    newest = with_contents(latest, files)
     cells = write_table(workbook_cells(newest, sheet="Database", keep=("path",)), f"{root}/cells")
     table = cells.where((F.col("row") >= 8) & (F.col("col") >= 3))
     failed = cells.where(F.col("error").isNotNull()).select("path", "error")
