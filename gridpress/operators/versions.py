@@ -1,9 +1,9 @@
 """Fetching the contents of chosen file versions.
 
-Versions are chosen from paths, times and lengths alone. Before file
-contents move anywhere, a bitmap of fixed size drops the rows that cannot
-belong to a chosen version, so picking a few files out of very many does not
-shuffle the rest.
+Versions are chosen from paths, times and lengths alone; their contents move
+once, to where repeated rows are dropped. When few files of very many are
+wanted, a bitmap of fixed size first drops the rows that cannot belong to
+them, so the rest is never shuffled.
 """
 
 from __future__ import annotations
@@ -42,11 +42,13 @@ def likely_rows(files: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def with_contents(versions: DataFrame, files: DataFrame) -> DataFrame:
+def with_contents(versions: DataFrame, files: DataFrame, few: bool = False) -> DataFrame:
     """Each row of ``versions`` (unique path and modificationTime) with its
     ``content`` from the delivered ``files``, whose repeated rows are copies.
 
-    Versions without a delivered file are left out.
+    Versions without a delivered file are left out. Set ``few`` when most
+    files are not wanted.
     """
-    rows = likely_rows(files.select(*VERSION, "content"), versions.select(*VERSION))
+    rows = files.select(*VERSION, "content")
+    rows = likely_rows(rows, versions.select(*VERSION)) if few else rows
     return versions.join(rows, list(VERSION)).dropDuplicates(list(VERSION))

@@ -86,7 +86,7 @@ def retry_failed(
     )
     # several ids may name the same version, whose contents are fetched once
     delivered = files.select(*file_ops.FILE_COLUMNS).join(failed.select(*VERSION), on=list(VERSION), how="left_semi")
-    todo = failed.join(with_contents(delivered.distinct(), files), on=list(VERSION))
+    todo = failed.join(with_contents(delivered.distinct(), files, few=True), on=list(VERSION))
     return ledger_rows(convert_files(todo, layout, dest_folder, sheet, mount))
 
 
@@ -111,7 +111,7 @@ def restore_lost_reports(
     root = fresh_dir(spark, "lost-reports")
     lost = write_table(ledger_ops.lost_reports(appends), f"{root}/lost")
     delivered = files.select(*file_ops.FILE_COLUMNS).join(lost.select(*VERSION), on=list(VERSION), how="left_semi")
-    contents = with_contents(delivered.distinct(), files)
+    contents = with_contents(delivered.distinct(), files, few=True)
     folder = f"restored-{uuid.uuid4().hex[:12]}"
     name = F.concat(
         F.regexp_replace("lost_path", r"[^/]*$", ""), F.lit(f"{folder}/"), F.regexp_extract("lost_path", r"([^/]*?)(?:\.pdf)?$", 1),

@@ -10,7 +10,7 @@ import tempfile
 from gridpress.operators.ledger import lost_reports
 from gridpress.operators.layouts import STANDARD_LAYOUT
 from gridpress.operators.versions import likely_rows, with_contents
-from gridpress.plans import folder_decoding, jobs
+from gridpress.plans import jobs
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import create_ledger, read_ledger
 from test_conversion import GOOD, OTHER, SCHEMA
@@ -27,9 +27,10 @@ def test_only_chosen_contents_come_along(spark):
     files = spark.createDataFrame(rows + rows[:500], SCHEMA).repartition(4)
     wanted = files.where("length % 100 = 7").select("path", "modificationTime", "length").distinct()
     assert likely_rows(files, wanted).count() in range(35, 45)
-    found = with_contents(wanted, files).collect()
+    found = with_contents(wanted, files, few=True).collect()
     assert sorted((r["length"], bytes(r["content"])) for r in found) == [(i, b"%d" % i) for i in range(7, 3000, 100)]
-    assert with_contents(wanted.limit(0), files).count() == 0
+    assert sorted(map(tuple, with_contents(wanted, files).collect())) == sorted(map(tuple, found))
+    assert with_contents(wanted.limit(0), files, few=True).count() == 0
 
 
 def test_contents_move_only_after_versions_are_chosen(spark, sf001):
@@ -37,7 +38,8 @@ def test_contents_move_only_after_versions_are_chosen(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         files = spark.read.parquet(f"{sf001}/landing_files.parquet")
-        plan = folder_decoding.seen_workbook_bytes(files)._jdf.queryExecution().executedPlan().toString()
+        ledger = spark.read.parquet(f"{sf001}/conversion_ledger.parquet")
+        plan = jobs.retry_failed(ledger, files, STANDARD_LAYOUT, "/o")._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
