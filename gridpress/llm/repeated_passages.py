@@ -2,11 +2,12 @@
 
 Every window of k consecutive words is an edge of a De Bruijn graph over
 the corpus. Neighbouring edges that share their smallest inner word group
-(the anchor) form a path, which is stored and compared as one item. A path
-that reads the same wherever its anchor occurs does not branch: one join on
-its hash finds its first document. Only where paths of one anchor differ
-are they opened into single windows. Sources are kept as document ids with
-word positions, and a match needs two independent hashes to agree.
+(the anchor) form a short path, which is stored and compared as one item. A
+path that reads the same wherever its anchor occurs does not branch: one
+join on its hash finds its first document. Only where paths of one anchor
+differ are they opened into single windows. Paths that follow each other in
+a document and in its source are then joined, so a copied passage of any
+length becomes one span, and the words at both places are compared.
 
 Anchors that occur once are dropped before anything else is computed, so
 unique text is never shuffled window by window.
@@ -20,7 +21,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpress.llm.hashing import Words, word_blocks
@@ -97,15 +98,75 @@ def _shared_paths(k: int):
     return cut
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """Spans that continue each other in the document and in its source, as one."""
+    line = Window.partitionBy("doc_id", "text_key", "source", F.col("start") - F.col("source_start")).orderBy("start")
+    end = F.col("start") + F.col("n_windows")
+    reached = F.max(end).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = F.when(F.col("start") <= reached, 0).otherwise(1)
+    keys = ["doc_id", "text_key", "source", "passage", F.col("start") - F.col("source_start")]
+    return (
+        spans.withColumn("fresh", fresh)
+        .withColumn("passage", F.sum("fresh").over(line))
+        .groupBy(*keys[:4], keys[4].alias("shift"))
+        .agg(F.min("start").alias("start"), F.max(end).alias("end"))
+        .select(
+            "doc_id", "text_key", "start", (F.col("end") - F.col("start")).alias("n_windows"), F.col("source.doc_id").alias("source_id"),
+            F.col("source.text_key").alias("source_key"), (F.col("start") - F.col("shift")).alias("source_start"),
+        )
+    )
+
+
+def _word_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest of the words of each place (start, number of words) in a text."""
+    for batch in batches:
+        rows, starts, counts, sums = [], [], [], []
+        for row, (text, places) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+            words = text.as_buffer().to_pybytes().split()
+            for start, count in zip(*(places.values.field(i).to_pylist() for i in (0, 1)), strict=True):
+                rows.append(row)
+                starts.append(start)
+                counts.append(count)
+                sums.append(hashlib.md5(b" ".join(words[start : start + count])).digest())
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(batch.column(i).take(pa.array(rows, pa.int64())) for i in (0, 1)),
+                pa.array(starts, pa.int32()),
+                pa.array(counts, pa.int32()),
+                pa.array(sums, pa.binary()),
+            ],
+            ["doc_id", "text_key", "start", "words", "digest"],
+        )
+
+
+def _verified(texts: DataFrame, spans: DataFrame, k: int) -> DataFrame:
+    """The spans whose words are the same in the document and in its source."""
+    spans = spans.withColumn("words", F.col("n_windows") + (k - 1))
+    own = ["doc_id", "text_key", "start", "words"]
+    there = ["source_id", "source_key", "source_start", "words"]
+    places = spans.select(*own).union(spans.select(*there)).distinct()
+    lists = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "words")).alias("places"))
+    digests = (
+        texts.join(lists, ["doc_id", "text_key"])
+        .select("doc_id", "text_key", "text", "places")
+        .mapInArrow(_word_digests, "doc_id long, text_key long, start int, words int, digest binary")
+        .distinct()
+    )
+    source = digests.toDF(*there, "source_digest")
+    both = spans.join(digests, own).join(source, there)
+    return both.where("digest = source_digest").drop("words", "digest", "source_digest")
+
+
 def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
     """Word spans whose windows of ``k`` words start in an earlier document too.
 
     ``docs`` has (doc_id, text). Returns doc_id, text_key (the text's
     xxhash64), start (word number), n_windows (so the span covers
-    n_windows + k - 1 words) and source_id, the smallest doc_id that holds
-    it. Spans may overlap. A row without doc_id neither removes nor loses
-    anything; rows that share a doc_id do not count as earlier than each
-    other.
+    n_windows + k - 1 words), and where the same words stand: source_id, the
+    smallest doc_id that holds them, source_key and source_start. A passage
+    copied from one source is one span; spans may overlap. A row without
+    doc_id neither removes nor loses anything; rows that share a doc_id do
+    not count as earlier than each other.
     """
     ship_package(docs.sparkSession)
     space = Workspace(docs.sparkSession, "repeated-spans")
@@ -123,30 +184,34 @@ def repeated_spans(docs: DataFrame, k: int = 13) -> DataFrame:
         "paths",
     )
     space.drop("anchors", "repeated", "marks")
-    sources = space.store(paths.groupBy("anchor", "path").agg(F.min("doc_id").alias("source_id")), "sources")
+    place = F.struct("doc_id", "text_key", "start")
+    sources = space.store(paths.groupBy("anchor", "path").agg(F.min(place).alias("first")), "sources")
     traced = paths.join(sources, ["anchor", "path"])
-    whole = traced.where("source_id < doc_id").select(
-        "doc_id", "text_key", "start", F.size("windows").alias("n_windows"), "source_id"
+    source = [F.struct("first.doc_id", "first.text_key").alias("source"), F.col("first.start").alias("source_start")]
+    whole = traced.where("first.doc_id < doc_id").select(
+        "doc_id", "text_key", "start", F.size("windows").alias("n_windows"), *source
     )
     # Where an anchor's paths differ, windows can still recur one by one. The
     # first holders of each path hold every window that there is.
     branching = sources.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     opened = space.store(
-        traced.where("source_id = doc_id")
+        traced.where("first.doc_id = doc_id")
         .join(branching, "anchor")
         .select("doc_id", "text_key", "start", "anchor", F.posexplode("windows").alias("i", "window"))
         .select("doc_id", "text_key", (F.col("start") + F.col("i")).alias("start"), "anchor", "window"),
         "windows",
     )
-    first = opened.groupBy("anchor", "window").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    first = opened.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
     single = (
-        opened.join(first.where("source_id < last"), ["anchor", "window"])
-        .where("source_id < doc_id")
-        .select("doc_id", "text_key", "start", F.lit(1).alias("n_windows"), "source_id")
+        opened.join(first.where("first.doc_id < last"), ["anchor", "window"])
+        .where("first.doc_id < doc_id")
+        .select("doc_id", "text_key", "start", F.lit(1).alias("n_windows"), *source)
     )
-    spans = space.store(whole.union(single), "spans")
+    pieces = space.store(whole.union(single), "pieces")
     space.drop("paths", "sources", "windows")
-    return spans
+    spans = space.store(_joined(pieces), "spans")
+    space.drop("pieces")
+    return space.store(_verified(texts, spans, k), "verified")
 
 
 def remove_repeated(docs: DataFrame, k: int = 13) -> DataFrame:

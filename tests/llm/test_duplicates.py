@@ -14,7 +14,7 @@ from gridpress.llm.components import connected_components
 from gridpress.llm.decontamination import contaminated_passages, without_contaminated
 from gridpress.llm.hashing import word_blocks
 from gridpress.llm.near_duplicates import Similarity, near_duplicates, without_near_duplicates
-from gridpress.llm.repeated_passages import remove_repeated
+from gridpress.llm.repeated_passages import remove_repeated, repeated_spans
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -98,6 +98,15 @@ def test_repeated_passages_match_brute_force(docs):
     assert sum(r["n_removed"] for r in found) > 300
 
 
+def test_a_long_copied_passage_is_one_span(spark):
+    passage = prose(5, 2000, vocabulary=100_000).split()
+    # other white space, and a part of it in a third document
+    texts = [f"{prose(1, 40)} {' '.join(passage)}", "\n".join(["one", "two", *passage, "end"]), " ".join(["x", *passage[500:900]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r) for r in repeated_spans(docs).select("doc_id", "start", "n_windows", "source_id", "source_start").collect()}
+    assert found == {(1, 2, 2000 - 12, 0, 40), (2, 1, 400 - 12, 0, 540)}
+
+
 def test_benchmark_items_are_found_and_others_left(spark):
     items = [(i, prose(500 + i, 15 + 3 * i)) for i in range(12)] + [(90, None), (91, ""), (92, "tiny item")]
     edited = items[9][1].split(" ")
