@@ -6,13 +6,16 @@ that the model knows, falling back to shorter ones. A text's score is the
 sum over its words.
 
 The model is fitted on a bounded sample of labelled texts and kept to a
-bounded number of table rows, whatever the corpus holds.
+bounded number of table rows, whatever the corpus holds. A row names only
+the languages in which it occurs, so the model does not grow with their
+number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,37 +24,43 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpress.llm.hashing import SpanMemory, word_blocks
+from gridpress.llm.hashing import SpanMemory, Words, word_blocks
 from gridpress.session import ship_package
 
 LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 
 
+#: Languages by number, each with what a part adds to its log likelihood
+#: over languages in which the part does not occur.
+Gains = tuple[tuple[int, float], ...]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language of words and of character groups."""
+    """Gains of words and of character groups."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    groups: dict[str, np.ndarray]
+    words: dict[str, Gains]
+    groups: dict[str, Gains]
     longest: int
 
-    def score(self, word: str) -> np.ndarray:
-        """Log likelihood of a lower-case word in each language, up to a constant."""
+    def score(self, word: str) -> Gains:
+        """What a lower-case word adds to the log likelihood of languages."""
         known = self.words.get(word)
         if known is not None:
             return known
         padded = f" {word} "
-        total, n = np.zeros(len(self.languages)), 0
+        total, n = defaultdict(float), 0
         for end in range(2, len(padded) + 1):
             for size in range(min(self.longest, end), 0, -1):
                 found = self.groups.get(padded[end - size : end])
                 if found is not None:
-                    total = total + found
+                    for language, gain in found:
+                        total[language] += gain
                     n += 1
                     break
-        return total / max(n, 1)
+        return tuple((language, gain / n) for language, gain in total.items())
 
 
 def fit_languages(
@@ -94,8 +103,8 @@ def fit_languages(
 
 def _log_frequencies(
     counts: DataFrame, languages: list[str], rows: int, kind: Column, least: int = 1
-) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each part among parts of its kind.
+) -> dict[str, Gains]:
+    """Gains by the smoothed log frequency of each part among parts of its kind.
 
     Parts counted fewer than ``least`` times in a language are left out. A
     part missing from a language has the same low frequency in all of them,
@@ -110,12 +119,25 @@ def _log_frequencies(
     most: dict[int, int] = {}
     for r in found:
         most[r["kind"]] = max(most.get(r["kind"], 0), r["total"])
-    table: dict[str, np.ndarray] = {}
+    table: dict[str, list] = defaultdict(list)
     for r in found:
         missing = math.log(0.5 / (most[r["kind"]] + 1))
-        scores = table.setdefault(r["part"], np.full(len(languages), missing))
-        scores[at[r["lang"]]] = math.log((r["n"] + 0.5) / (r["total"] + 1))
-    return table
+        table[r["part"]].append((at[r["lang"]], math.log((r["n"] + 0.5) / (r["total"] + 1)) - missing))
+    return {part: tuple(sorted(gains)) for part, gains in table.items()}
+
+
+class _Column:
+    """An array that grows at its end."""
+
+    def __init__(self, dtype: type, *first: int) -> None:
+        self.data, self.n = np.zeros(1 << 12, dtype=dtype), 0
+        self.extend(first)
+
+    def extend(self, values: Sequence) -> None:
+        while len(self.data) < self.n + len(values):
+            self.data = np.concatenate((self.data, np.zeros_like(self.data)))
+        self.data[self.n : self.n + len(values)] = values
+        self.n += len(values)
 
 
 class _Reader:
@@ -127,18 +149,34 @@ class _Reader:
 
     def reset(self) -> None:
         self.memory = SpanMemory(self.read)
-        # a score per language, and whether the word has a letter
-        self.rows = np.zeros((1 << 12, len(self.model.languages) + 1))
-        self.used = 0
+        # word i has the languages and gains from ends[i] to ends[i + 1]
+        self.ends, self.lettered = _Column(np.int64, 0), _Column(bool)
+        self.languages, self.gains = _Column(np.int32), _Column(np.float64)
 
     def read(self, words: list[bytes]) -> None:
-        while len(self.rows) < self.used + len(words):
-            self.rows = np.concatenate((self.rows, np.zeros_like(self.rows)))
-        for i, word in enumerate(words, self.used):
+        ends, lettered, found = [], [], []
+        for word in words:
             parts = LETTERS.findall(word.decode("utf-8", "replace").lower())
-            self.rows[i, :-1] = sum(map(self.model.score, parts)) if parts else 0
-            self.rows[i, -1] = bool(parts)
-        self.used += len(words)
+            for part in parts:
+                found += self.model.score(part)
+            ends.append(self.gains.n + len(found))
+            lettered.append(bool(parts))
+        self.ends.extend(ends)
+        self.lettered.extend(lettered)
+        self.languages.extend([language for language, _ in found])
+        self.gains.extend([gain for _, gain in found])
+
+    def sums(self, block: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of gains per text and language, and whether texts have a letter."""
+        rows = self.memory.rows(block.data, block.starts, block.ends, block.hashes)
+        ends = self.ends.data
+        texts, width = len(block.bounds) - 1, max(len(self.model.languages), 1)
+        text = np.repeat(np.arange(texts), np.diff(block.bounds))
+        counts = ends[rows + 1] - ends[rows]
+        at = np.arange(counts.sum()) + np.repeat(ends[rows] - np.cumsum(counts) + counts, counts)
+        places = np.repeat(text, counts) * width + self.languages.data[at]
+        total = np.bincount(places, weights=self.gains.data[at], minlength=texts * width).reshape(texts, width)
+        return total, np.bincount(text[self.lettered.data[rows]], minlength=texts) > 0
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,14 +196,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for block in word_blocks(batch.column(1)):
                 if reader.memory.full():
                     reader.reset()
-                rows = reader.memory.rows(block.data, block.starts, block.ends, block.hashes)
-                scores = reader.rows[rows]
-                sums = np.concatenate((np.zeros((1, scores.shape[1])), np.cumsum(scores, axis=0)))
-                sums = sums[block.bounds[1:]] - sums[block.bounds[:-1]]
-                some = (sums[:, -1] > 0.5) & bool(model.languages)
+                sums, lettered = reader.sums(block)
+                some = lettered & bool(model.languages)
                 best, score = np.full(len(sums), len(languages) - 1), np.zeros(len(sums))
                 if some.any():
-                    own = sums[some, :-1]
+                    own = sums[some]
                     best[some] = own.argmax(axis=1)
                     score[some] = 1 / np.exp(own - own.max(axis=1, keepdims=True)).sum(axis=1)
                 yield pa.RecordBatch.from_arrays(

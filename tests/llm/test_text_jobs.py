@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -138,3 +139,44 @@ def test_whole_licence_files_are_found(spark):
     }
     found = scan_licences(spark.createDataFrame(list(files.items()), "doc_id string, text string"))
     assert {(r["doc_id"], r["licence"]) for r in found.where("unit = 'document'").collect()} == {(x, x) for x in files}
+
+
+def test_many_languages_keep_the_model_small(spark):
+    # every invented language has syllables of its own, in letters of one alphabet
+    draw = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    syllables = {f"l{i:02}": ["".join(draw.choices(letters, k=3)) for _ in range(12)] for i in range(40)}
+
+    def text(lang):
+        return " ".join("".join(draw.choices(syllables[lang], k=2)) for _ in range(60))
+
+    train = spark.createDataFrame([(text(lang), lang) for lang in syllables for _ in range(12)], "text string, lang string")
+    model = fit_languages(train)
+    entries = sum(len(gains) for table in (model.words, model.groups) for gains in table.values())
+    assert entries < 2.5 * (len(model.words) + len(model.groups))
+    test = spark.createDataFrame([(lang, text(lang)) for lang in syllables for _ in range(3)], "lang string, text string")
+    assert all(r["lang_pred"] == r["lang"] for r in predict_languages(test, model).collect())
+
+
+def test_scores_match_a_plain_sum(spark):
+    rows = [(invented_text(lang, i * 2 + k), lang) for i in range(30) for k, lang in enumerate(SYLLABLES)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [*(t for t, _ in rows[:6]), "ka Stru-lo 12", "xx", "ka " * 5000]
+    found = predict_languages(spark.createDataFrame([(t, t) for t in texts], "a string, text string").repartition(2), model)
+    for r in found.collect():
+        total = dict.fromkeys(range(2), 0.0)
+        for word in re.findall(r"[^\W\d_]+", r["a"].lower()):
+            for language, gain in model.score(word):
+                total[language] += gain
+        best = max(total, key=lambda i: (total[i], -i))
+        assert r["lang_pred"] == model.languages[best]
+        assert abs(r["score"] - 1 / sum(np.exp(x - total[best]) for x in total.values())) < 1e-9
+
+
+@needs_vocabulary
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    none = spark.createDataFrame([], SCHEMA)
+    assert predict_languages(none.select("doc_id", "text"), fit_languages(none)).count() == 0
+    assert context_limits(length_histogram(none, tokenizer_path())).count() == 0
+    write_token_files(none, str(tmp_path / "none"), tokenizer_path())
+    assert read_token_files(spark, str(tmp_path / "none")).count() == 0
