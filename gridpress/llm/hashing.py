@@ -116,9 +116,35 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def _long_hash(data: np.ndarray) -> np.uint64:
+    """The hash of one byte string longer than a block, added up piece by piece."""
+    up, _ = _BYTE_POWERS.get(BLOCK_BYTES)
+    total = 0
+    for at in range(0, len(data), BLOCK_BYTES):
+        piece = data[at : at + BLOCK_BYTES].astype(np.uint64) + np.uint64(1)
+        total += int((piece * up[: len(piece)]).sum()) * pow(_BYTE_STEP, at, 1 << 64)
+    return np.uint64(total & (1 << 64) - 1)
+
+
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte strings data[start:end]."""
-    return mix(_range_hashes(data.astype(np.uint64) + np.uint64(1), _BYTE_POWERS, starts, ends))
+    """Hashes of the byte strings data[start:end], which follow each other.
+
+    They are worked out over a block of bytes at a time, so a very long text
+    needs little more memory than its own bytes and words.
+    """
+    out = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = int(np.searchsorted(ends, begin + BLOCK_BYTES, side="right"))
+        if last > first:
+            values = data[begin : ends[last - 1]].astype(np.uint64) + np.uint64(1)
+            out[first:last] = _range_hashes(values, _BYTE_POWERS, starts[first:last] - begin, ends[first:last] - begin)
+        else:
+            last = first + 1
+            out[first] = _long_hash(data[begin : ends[first]])
+        first = last
+    return mix(out)
 
 
 def word_blocks(texts: pa.Array, lower: bool = False, letters: bool = False) -> Iterator[Words]:
