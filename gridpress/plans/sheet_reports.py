@@ -31,6 +31,7 @@ from gridpress.operators.pdf import render_pdfs
 from gridpress.operators.pdf_text import with_pdf_text, without_space
 from gridpress.operators.ranges import is_large, range_positions
 from gridpress.operators.sections import cut_sections, explode_positions, explode_sections, in_any_section
+from gridpress.operators.suggestions import suggest_layouts as propose_layouts
 from gridpress.session import fresh_dir
 from gridpress.sources.tables import read_table
 
@@ -294,6 +295,12 @@ def detect_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_ops.detect_tables(read_table(spark, tables_dir, "sheet_cells"))
 
 
+def suggest_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A layout per sheet name, proposed from where its tables usually stand."""
+    found = write_table(detect_tables(spark, tables_dir), fresh_dir(spark, "tables"))
+    return propose_layouts(found)
+
+
 def near_miss_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet_ops.near_miss_sheets(read_table(spark, tables_dir, "decoded_books"), DEFAULT_SHEET)
 

@@ -8,6 +8,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gridpress.operators.layouts import valid_layouts
+from gridpress.operators.suggestions import suggest_layouts
 from gridpress.operators.tables import detect_tables
 from gridpress.sources.tables import read_table
 
@@ -66,3 +68,17 @@ def test_tables_of_the_archive(spark, folder, request):
     cells = read_table(spark, request.getfixturevalue(folder), "sheet_cells")
     found = {tuple(r) for r in detect_tables(cells).collect()}
     assert found == flood_fill([tuple(r) for r in cells.select("book_id", "sheet", "row", "col", "text").collect()])
+
+
+def test_suggested_layouts_cover_most_tables(spark):
+    # nineteen books alike, one with a longer table, lone cells and a table that only one book has
+    rows = [(f"b{i}", "Data", 8, 20 + (i == 7) * 500, 3, 6, 40) for i in range(20)]
+    rows += [(f"b{i}", "Data", 1, 5, 1, 2, 10) for i in range(10)] + [(f"b{i}", "Data", 3, 3, 9, 9, 1) for i in range(20)]
+    rows += [("b3", "Data", 90, 95, 1, 2, 4), ("b1", "data", 1, 2, 1, 1, 2)]
+    tables = spark.createDataFrame(rows, "book_id string, sheet string, min_row int, max_row int, min_col int, max_col int, cells long")
+    found = {tuple(r)[:2] + tuple(r)[3:] for r in suggest_layouts(tables).collect()}
+    assert found == {
+        ("Data", 1, 1, 5, 1, 2, False, 10), ("Data", 2, 8, 20, 3, 6, True, 20), ("data", 1, 1, 2, 1, 1, False, 1),
+    }
+    layouts = suggest_layouts(tables).drop("books")
+    assert set(valid_layouts(layouts)) == {"Data", "data"}
