@@ -73,7 +73,9 @@ def mix_sources(
     0 take 0, and rows that share a key at the cut share what is left.
     """
     sized = docs.select(F.col(f"`{source}`").alias("source"), size.alias("size"), key.alias("key"))
-    sized = sized.withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
+    # read twice below; three numbers a row are stored, so each text is only
+    # counted here and where the result is put together
+    sized = stored(sized.withColumn("range", F.shiftright("key", 64 - RANGE_BITS)), "mixture-sizes")
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("size"))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_epochs)
     budget = F.round("target").cast("long")
