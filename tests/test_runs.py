@@ -9,6 +9,7 @@ from collections import Counter
 from gridpress.operators.batches import balanced_batches, spread_by_bytes
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import read_ledger
+from gridpress.streaming.pipeline import PipelineSettings, run_pipeline
 from gridpress.streaming.runs import converted_by_runs, run_configured
 from test_conversion import GOOD, OTHER, T0, _write
 
@@ -55,6 +56,18 @@ def test_valid_runs_finish_beside_invalid_ones(spark):
     assert len(run()[1]) == 8 and os.path.exists(f"{root}/out/l/b.pdf")
 
 
+def test_later_rows_carry_the_sheet_that_was_used(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "landing/a.xlsx", GOOD, T0)
+    settings = {"dest_mount": Mount("/out", f"{root}/out"), "ledger_location": f"file:{root}/ledger"}
+    first = PipelineSettings(f"file:{root}/landing", "/out", "ledger_sheets", **settings)
+    assert [r["dest_path"] for r in run_pipeline(spark, first).collect()] == ["/out/a.pdf"]
+    _write(root, "landing/b.xlsx", OTHER, T0)
+    second = PipelineSettings(f"file:{root}/landing", "/out", "ledger_sheets", "database", record_sheet=True, **settings)
+    rows = {r["path"].rsplit("/", 1)[1]: (r["dest_path"], r["sheet"]) for r in run_pipeline(spark, second).collect()}
+    assert rows == {"a.xlsx": ("/out/a.pdf", None), "b.xlsx": ("/out/b.pdf", "database")}
+
+
 def test_batches_hold_equal_shares(spark):
     sizes = [(f"p{i}", i * i % 977 + 1) for i in range(5000)] + [("huge", 400_000), ("none", 0)]
     files = spark.createDataFrame(sizes, "path string, length long")
