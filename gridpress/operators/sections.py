@@ -50,7 +50,8 @@ def _end_row(s: Section, last_row: Column, pad_rows: bool) -> Column:
     return F.when(last_row.isNotNull(), F.least(F.lit(s.max_row), last_row))
 
 
-def _n_rows(s: Section, last_row: Column, pad_rows: bool) -> Column:
+def section_rows(s: Section, last_row: Column, pad_rows: bool) -> Column:
+    """Rows of a section's grid on a sheet that ends at ``last_row``."""
     end = _end_row(s, last_row, pad_rows)
     return F.coalesce(F.greatest(end - F.lit(s.min_row) + 1, F.lit(0)), F.lit(0)).cast("int")
 
@@ -80,7 +81,7 @@ def _sorted_keys(s: Section, inside: Column, last_row: Column, pad_rows: bool) -
     much cheaper than sorting structs.
     """
     n_cols = s.n_cols
-    n = _n_rows(s, last_row, pad_rows).cast("long") * n_cols
+    n = section_rows(s, last_row, pad_rows).cast("long") * n_cols
     cell_keys = F.transform(
         inside,
         lambda x, j: F.shiftleft(
@@ -176,7 +177,7 @@ def cut_sections(
             F.lit(bool(s.page_break)).alias("page_break"),
             F.lit(s.min_row).alias("min_row"),
             F.lit(s.min_col).alias("min_col"),
-            _n_rows(s, last_c, pad_rows).alias("n_rows"),
+            section_rows(s, last_c, pad_rows).alias("n_rows"),
             F.lit(s.n_cols).alias("n_cols"),
             _dense_texts(F.col(k), F.col(i)).alias("texts"),
         )

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridpress.functions import output_path, record_id
-from gridpress.operators.layouts import Section, check_layout
+from gridpress.operators.layouts import LayoutError, Section, check_layout
 from gridpress.operators.pdf import render_pdfs
-from gridpress.operators.sections import cut_sections
+from gridpress.operators.ranges import LARGE
+from gridpress.operators.sections import cut_sections, section_rows
 from gridpress.sinks.files import Mount, publish_files, write_files
 from gridpress.sources.workbooks import chosen_sheet, read_workbooks
 
@@ -57,11 +58,21 @@ def workbook_sections(
     Output columns: ``keep``, ``sheet_names``, ``last_row``, ``n_cells``,
     ``cells`` (the in-layout cells), ``error`` and ``sections``. A file
     without the sheet or that fails to decode has an ``error`` and
-    sections cut from no cells.
+    sections cut from no cells. So has one whose sections would hold more
+    than ``LARGE`` positions, as when a layout spans whole columns and one
+    stray cell stands in the sheet's last row. With ``pad_rows`` every file
+    would have them, so such a layout is refused.
     """
     layout = check_layout(layout)
+    if pad_rows and sum((s.max_row - s.min_row + 1) * s.n_cols for s in layout) > LARGE:
+        raise LayoutError(f"padded sections hold more than {LARGE} positions")
     decoded = read_workbooks(files, sheet=sheet, bbox=layout_bbox(layout), keep=keep, content=content)
-    return cut_sections(chosen_sheet(decoded, sheet), layout, pad_rows=pad_rows)
+    chosen = chosen_sheet(decoded, sheet)
+    positions = sum((section_rows(s, F.col("last_row"), pad_rows).cast("long") * s.n_cols for s in layout), F.lit(0))
+    too_large = F.when(positions > LARGE, F.concat(F.lit("render_failed: the report would have "), positions.cast("string"), F.lit(" cells")))
+    chosen = chosen.withColumn("error", F.coalesce("error", too_large))
+    rows = F.when(too_large.isNull(), F.col("last_row"))
+    return cut_sections(chosen.withColumn("_rows", rows), layout, last_row="_rows", pad_rows=pad_rows).drop("_rows")
 
 
 def with_destination(df: DataFrame, dest_folder: str, naming: str = "stem") -> DataFrame:

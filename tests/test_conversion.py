@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gridpress.operators.layouts import STANDARD_LAYOUT
+from gridpress.operators.layouts import STANDARD_LAYOUT, Section
 from gridpress.plans.conversion import convert_workbooks, workbook_sections
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import append_rows, create_ledger, evolve_ledger, read_ledger
@@ -56,6 +56,16 @@ def test_every_row_converts_or_records_its_reason(spark):
         assert f.read().startswith(b"%PDF-1.4")
 
 
+def test_a_stray_cell_in_the_last_row_is_no_endless_report(spark):
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stray = workbook([("Database", grid_sheet({1: {1: "x"}, 1_048_576: {2: "stray"}}))])
+    files = spark.createDataFrame(rows(("file:/in/stray.xlsx", stray), ("file:/in/good.xlsx", GOOD)), SCHEMA)
+    layout = (Section(1, "All", 1, 1_048_576, 1, 100), Section(2, "Head", 1, 2, 1, 2))
+    found = {r["path"]: r for r in convert_workbooks(files, layout, "/o", mount=Mount("/o", out_dir)).collect()}
+    assert found["file:/in/stray.xlsx"]["error"] == "render_failed: the report would have 104857604 cells"
+    assert found["file:/in/good.xlsx"]["dest_path"] == "/o/good.pdf" and os.listdir(out_dir) == ["good.pdf"]
+
+
 def test_on_error_fail_stops_the_query(spark):
     files = spark.createDataFrame(rows(("file:/in/old.xls", LEGACY)), SCHEMA)
     out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
