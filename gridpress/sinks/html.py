@@ -24,6 +24,6 @@ def export_html(
         F.concat(F.lit(folder + "/"), F.col(key).cast("string"), F.lit(".html")).alias("dest_path"),
         F.encode("html", "UTF-8").alias("data"),
     )
-    results = fresh_dir(reports.sparkSession, "html-files")
+    results = fresh_dir(reports.sparkSession, "exported-html")
     written = publish_files(with_dest, [key, "dest_path"], folder, results, data="data", mount=mount)
     return written.select(key, "dest_path", F.col("write_error").alias("error"))
