@@ -26,6 +26,9 @@ from gridpress.session import ship_package
 #: Rows that one task looks at together; 1,024 such bands make a full sheet.
 BAND_ROWS = 1024
 
+#: Cells that one task sorts on average, however many there are in all.
+TASK_CELLS = 1 << 20
+
 _PART = (
     "book_id string, sheet string, min_row int, max_row int, min_col int, max_col int, cells long, "
     "border array<struct<row:int,first:int,last:int>>"
@@ -33,16 +36,26 @@ _PART = (
 _RUN = pa.struct([("row", pa.int32()), ("first", pa.int32()), ("last", pa.int32())])
 
 
-def filled_runs(cells: DataFrame) -> DataFrame:
+def task_count(cells: DataFrame) -> int:
+    """Tasks for the work on ``cells``, so that tasks grow in number, not in size.
+
+    Left to itself Spark merges partitions by their compressed bytes, which
+    are few for cells, until one task holds almost all of them.
+    """
+    usual = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-cells.count() // TASK_CELLS))
+
+
+def filled_runs(cells: DataFrame, tasks: int) -> DataFrame:
     """Runs of filled cells that stand side by side in a row.
 
     A cell counts once however often it is stored; null and empty texts are
-    not filled. Rows of one band share a partition from here on.
+    not filled. Rows of one band share one of ``tasks`` partitions from here on.
     """
     place = ["book_id", "sheet", "row", "col"]
     band = F.floor(F.col("row") / BAND_ROWS).alias("band")
     filled = cells.where(F.col("text").isNotNull() & (F.col("text") != "")).select(*place, band)
-    filled = filled.repartition("book_id", "sheet", "band").distinct()
+    filled = filled.repartition(tasks, "book_id", "sheet", "band").distinct()
     # the difference stays the same as long as columns follow each other
     in_row = Window.partitionBy("book_id", "sheet", "band", "row").orderBy("col")
     island = F.col("col") - F.row_number().over(in_row)
@@ -134,10 +147,12 @@ def detect_tables(cells: DataFrame) -> DataFrame:
     ``cells`` has book_id, sheet, row, col and text. Returns book_id, sheet,
     min_row, max_row, min_col, max_col and cells; a lone cell is a table,
     and rectangles may overlap. Sheets without filled cells give no rows.
+    The cells are counted first, which is cheap for a stored table.
     """
     ship_package(cells.sparkSession)
     run = F.struct("row", "first", "last")
-    parts = filled_runs(cells).select(
+    tasks = task_count(cells)
+    parts = filled_runs(cells, tasks).select(
         "book_id", "sheet", F.col("row").alias("min_row"), F.col("row").alias("max_row"),
         F.col("first").alias("min_col"), F.col("last").alias("max_col"), "cells", F.array(run).alias("border"), "band",
     )
@@ -151,5 +166,6 @@ def detect_tables(cells: DataFrame) -> DataFrame:
     banded = parts.groupBy("book_id", "sheet", "band").applyInArrow(in_band, _PART)
     # a part that reaches no border is complete and stays with its band
     rest = F.when(F.size("border") == 0, F.floor(F.col("min_row") / BAND_ROWS)).otherwise(-1)
-    tables = banded.withColumn("band", rest).groupBy("book_id", "sheet", "band").applyInArrow(in_sheet, _PART)
+    dealt = banded.withColumn("band", rest).repartition(tasks, "book_id", "sheet", "band")
+    tables = dealt.groupBy("book_id", "sheet", "band").applyInArrow(in_sheet, _PART)
     return tables.drop("border")

@@ -82,3 +82,10 @@ def test_suggested_layouts_cover_most_tables(spark):
     }
     layouts = suggest_layouts(tables).drop("books")
     assert set(valid_layouts(layouts)) == {"Data", "data"}
+
+
+def test_more_cells_give_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("gridpress.operators.tables.TASK_CELLS", 10)
+    cells = spark.range(200).selectExpr("cast(id as string) book_id", "'s' sheet", "1 row", "1 col", "'x' text")
+    found = detect_tables(cells)
+    assert found.rdd.getNumPartitions() == 20 and found.count() == 200
