@@ -5,6 +5,8 @@ from __future__ import annotations
 import pyarrow as pa
 from xlsx_parts import grid_sheet, workbook
 
+from gridpress.operators.pdf import render_pdfs
+from gridpress.operators.sections import SECTIONS_DDL
 from gridpress.sources.workbooks import read_workbooks
 
 
@@ -22,3 +24,12 @@ def test_decoded_workbooks_are_emitted_by_their_cells(spark, monkeypatch):
     out = list(decode([pa.RecordBatch.from_pydict({"path": list("abcd"), "content": contents})]))
     assert [b.column("path").to_pylist() for b in out] == [["a", "b", "c"], ["d"]]
     assert [e is None for b in out for e in b.column("error").to_pylist()] == [True, False, True, True]
+
+
+def test_reports_are_emitted_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr("gridpress.operators.pdf.PDF_BATCH_BYTES", 1)
+    render = task_of(monkeypatch, render_pdfs, spark.createDataFrame([], f"path string, sections {SECTIONS_DDL}"), keep=["path"])
+    section = {"title": "t", "page_break": False, "n_rows": 1, "n_cols": 1, "texts": ["x"]}
+    out = list(render([pa.RecordBatch.from_pydict({"path": list("abc"), "sections": [[section], None, [section]]})]))
+    assert [b.column("path").to_pylist() for b in out] == [["a"], ["b", "c"]]
+    assert [p is None for b in out for p in b.column("pdf").to_pylist()] == [False, True, False]
