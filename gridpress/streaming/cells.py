@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpress.functions import record_id
-from gridpress.session import LISTING_THRESHOLD_CONF, session_conf
+from gridpress.session import file_stream_confs
 from gridpress.sinks.files import Mount
 from gridpress.sources.files import stream_files, workbooks_only
 from gridpress.sources.workbooks import workbook_cells
@@ -41,8 +41,7 @@ def stream_workbook_cells(
 ) -> DataFrame:
     """Append the cells of every new workbook to the table at ``out`` and
     return the table once the backlog is processed."""
-    threshold = str(max_files_per_trigger or 10_000)
-    with session_conf(spark, LISTING_THRESHOLD_CONF, threshold):
+    with file_stream_confs(spark, max_files_per_trigger):
         query = (
             cell_stream(spark, source, max_files_per_trigger, mount)
             .writeStream.format("parquet")

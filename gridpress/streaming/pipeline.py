@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpress.operators.layouts import FALLBACK_LAYOUT, Section, check_layout
 from gridpress.plans.conversion import convert_workbooks, ledger_rows
-from gridpress.session import LISTING_THRESHOLD_CONF, session_conf
+from gridpress.session import file_stream_confs
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import append_once, create_ledger, evolve_ledger, read_ledger
 from gridpress.sources.files import stream_files, workbooks_only
@@ -40,6 +40,7 @@ class PipelineSettings:
     # None means the fallback layout; an empty layout gives an empty report body
     layout: Sequence[Section] | None = None
     checkpoint_path: str | None = None
+    # None means 10,000 files
     max_files_per_trigger: int | None = None
     ledger_location: str | None = None
     source_mount: Mount | None = None
@@ -122,6 +123,7 @@ def start_pipeline(spark: SparkSession, s: PipelineSettings) -> StreamingQuery:
     the run starts are dropped from the stream before conversion (a
     stream-static anti-join), so their files are neither decoded nor
     rewritten. For a named run only its own rows of the ledger count.
+    Hold ``file_stream_confs`` until the query ends, or listing is slow.
     """
     problems = s.problems()
     if problems:
@@ -147,18 +149,16 @@ def start_pipeline(spark: SparkSession, s: PipelineSettings) -> StreamingQuery:
         append_once(spark, table, batch, batch_id, commits_dir)
 
     rows = conversion_stream(spark, s, layout, known)
-    threshold = s.listing_threshold or s.max_files_per_trigger or 10_000
-    # a stream keeps the settings that the session has when it starts
-    with session_conf(spark, LISTING_THRESHOLD_CONF, str(threshold)):
-        return (
-            rows.writeStream.foreachBatch(append)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+    return (
+        rows.writeStream.foreachBatch(append)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def run_pipeline(spark: SparkSession, s: PipelineSettings) -> DataFrame:
     """Run the job to completion; returns the ledger table as read after it."""
-    start_pipeline(spark, s).awaitTermination()
+    with file_stream_confs(spark, s.max_files_per_trigger, s.listing_threshold):
+        start_pipeline(spark, s).awaitTermination()
     return read_ledger(spark, s.ledger_table)

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpress.operators.layouts import Section, valid_layouts
 from gridpress.operators.settings import validate_settings
+from gridpress.session import file_stream_confs
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import read_ledger
 from gridpress.streaming.pipeline import PipelineSettings, start_pipeline
@@ -84,20 +85,21 @@ def run_configured(
         except PySparkException as e:
             outcomes[name] = table, f"failed: {e}"
 
-    for run in settings.orderBy("run_name").collect():
-        name, table = run["run_name"], run["ledger_table"]
-        outcomes[name] = table, refused[name]
-        if refused[name] is not None:
-            continue
-        if len(running) == at_once:
+    with file_stream_confs(spark, more.get("max_files_per_trigger"), more.get("listing_threshold")):
+        for run in settings.orderBy("run_name").collect():
+            name, table = run["run_name"], run["ledger_table"]
+            outcomes[name] = table, refused[name]
+            if refused[name] is not None:
+                continue
+            if len(running) == at_once:
+                finish()
+            try:
+                query = start_pipeline(spark, run_settings(run, known, source_mount, dest_mount, **more))
+                running.append((name, table, query))
+            except (PySparkException, ValueError) as e:
+                outcomes[name] = table, f"not started: {e}"
+        while running:
             finish()
-        try:
-            query = start_pipeline(spark, run_settings(run, known, source_mount, dest_mount, **more))
-            running.append((name, table, query))
-        except (PySparkException, ValueError) as e:
-            outcomes[name] = table, f"not started: {e}"
-    while running:
-        finish()
     return spark.createDataFrame([(name, *found) for name, found in sorted(outcomes.items())], OUTCOME_SCHEMA)
 
 
