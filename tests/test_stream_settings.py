@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 import tempfile
 
+from pyspark.sql import functions as F
 from test_conversion import GOOD, T0, _write
 
-from gridpress.session import LISTING_THRESHOLD_CONF
+from gridpress.session import LISTING_THRESHOLD_CONF, file_stream_confs
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import append_once, read_progress
+from gridpress.sources.files import list_files
 from gridpress.streaming.pipeline import PipelineSettings, run_pipeline
 
 
@@ -46,3 +48,13 @@ def test_appends_leave_no_folders_behind(spark):
     root, s = folder_run("ledger_tidy", 2, max_files_per_trigger=1)
     assert run_pipeline(spark, s).count() == 2
     assert glob.glob(f"{root}/ledger/_appends/*") == []
+
+
+def test_tasks_get_nearly_equal_bytes_of_workbooks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(200):
+        _write(root, f"landing/{i}.xlsx", bytes(100_000 if i % 25 == 0 else 4_000), T0)
+    with file_stream_confs(spark):
+        dealt = list_files(spark, f"file:{root}/landing").groupBy(F.spark_partition_id()).agg(F.sum("length").alias("bytes"))
+        largest = max(r["bytes"] for r in dealt.collect())
+    assert largest < 1.5 * (8 * 100_000 + 192 * 4_000) / spark.sparkContext.defaultParallelism
