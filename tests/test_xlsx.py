@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pytest
 
@@ -168,3 +169,30 @@ def test_namespaced_prefixes_are_understood():
     data = f'<x:row xmlns:x="{NS}" r="1"><x:c r="A1"><x:v>5</x:v></x:c></x:row>'
     cells, _ = cells_of(workbook([("S", data)]), "S")
     assert cells[(1, 1)].text == "5"
+
+
+ROWS = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c><c r="B{r}" t="str"><v>x{r}</v></c></row>' for r in range(1, 2001))
+
+
+def test_plain_rows_are_read_without_an_event_per_element():
+    content, starts = workbook([("Database", ROWS)]), []
+    sys.setprofile(lambda frame, event, _: starts.append(1) if event == "call" and frame.f_code.co_name == "start" else None)
+    try:
+        cells, stats = cells_of(content, "Database", (2, 3, 1, 2))
+    finally:
+        sys.setprofile(None)
+    assert {at: c.text for at, c in cells.items()} == {(2, 1): "2", (2, 2): "x2", (3, 1): "3", (3, 2): "x3"}
+    assert (stats.last_row, stats.last_col, stats.n_cells) == (2000, 2, 4000)
+    assert len(starts) < 100
+
+
+@pytest.mark.parametrize("before", ["<!-- {} -->", '<row r="1"/><!-- <sheetData></row>{} -->', "<?note {} ?>"])
+def test_rows_in_comments_are_no_cells(before):
+    hidden = '<row r="9"><c r="Z9"><v>1</v></c></row>'
+    cells, stats = cells_of(workbook([("Database", before.format(hidden) + ROWS)]), "Database")
+    assert len(cells) == stats.n_cells == 4000 and stats.last_col == 2
+
+
+def test_damage_behind_plain_rows_is_found_at_its_place():
+    with pytest.raises(WorkbookError, match="line 2, column"):
+        cells_of(workbook([("Database", ROWS + "<row></c>")]), "Database")
