@@ -27,7 +27,7 @@ from gridpress.session import ship_package
 BAND_ROWS = 1024
 
 #: Cells that one task sorts on average, however many there are in all.
-TASK_CELLS = 1 << 20
+TASK_CELLS = 1 << 18
 
 _PART = (
     "book_id string, sheet string, min_row int, max_row int, min_col int, max_col int, cells long, "

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridpress.operators.layouts import valid_layouts
 from gridpress.operators.suggestions import suggest_layouts
-from gridpress.operators.tables import detect_tables
+from gridpress.operators.tables import detect_tables, task_count
 from gridpress.sources.tables import read_table
 
 SCHEMA = "book_id string, sheet string, row int, col int, text string"
@@ -89,3 +89,7 @@ def test_more_cells_give_more_tasks(spark, monkeypatch):
     cells = spark.range(200).selectExpr("cast(id as string) book_id", "'s' sheet", "1 row", "1 col", "'x' text")
     found = detect_tables(cells)
     assert found.rdd.getNumPartitions() == 20 and found.count() == 200
+
+
+def test_a_task_gets_few_cells(spark):
+    assert task_count(spark.range(5 << 20)) >= 20
