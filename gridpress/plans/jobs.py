@@ -20,7 +20,7 @@ from gridpress.operators.layouts import Section
 from gridpress.operators.versions import VERSION, with_contents
 from gridpress.plans.conversion import LEDGER_FIELDS, convert_to_paths, convert_workbooks, ledger_rows
 from gridpress.plans.sheet_reports import write_table
-from gridpress.session import fresh_dir
+from gridpress.session import fresh_dir, small_batches
 from gridpress.sinks.files import Mount
 from gridpress.sinks.ledger import append_rows, evolve_ledger, read_ledger, replace_ledger
 from gridpress.sources.workbooks import spread_files
@@ -118,7 +118,8 @@ def restore_lost_reports(
         F.lit("-"), F.md5(F.concat_ws("|", "lost_path", "path")), F.lit(".pdf"),
     )
     todo = lost.withColumnRenamed("dest_path", "lost_path").join(contents, on=list(VERSION)).withColumn("report_path", name)
-    done = write_table(convert_to_paths(todo, layout, "report_path", sheet, mount, keep=["lost_path"]), f"{root}/restored")
+    with small_batches(spark):
+        done = write_table(convert_to_paths(todo, layout, "report_path", sheet, mount, keep=["lost_path"]), f"{root}/restored")
     append_rows(spark, table, ledger_rows(done.where("dest_path is not null")))
     new = done.select(F.col("lost_path").alias("dest_path"), "path", F.col("dest_path").alias("new_path"))
     return lost.join(new, ["dest_path", "path"], "left").select(
@@ -130,7 +131,8 @@ def append_and_return(spark: SparkSession, table: str, rows: DataFrame) -> DataF
     """Compute ``rows`` once into the shared folder, append them to the
     ledger table, and return them as written."""
     path = fresh_dir(spark, "ledger-append")
-    rows.select(*LEDGER_FIELDS).write.parquet(path)
+    with small_batches(spark):
+        rows.select(*LEDGER_FIELDS).write.parquet(path)
     written = spark.read.parquet(path)
     append_rows(spark, table, written)
     return written
@@ -156,7 +158,8 @@ def merge_ledger(
     # ids follow from the file facts, so this branch converts nothing
     fresh_ids = versions.select(record_id("modificationTime", "path").alias("id"))
     kept = ledger_ops.dedupe_ledger(read_ledger(spark, table)).join(fresh_ids, on="id", how="left_anti")
-    return replace_ledger(spark, table, fresh.unionByName(kept), folder)
+    with small_batches(spark):
+        return replace_ledger(spark, table, fresh.unionByName(kept), folder)
 
 
 def add_ledger_columns(spark: SparkSession, table: str, columns: dict[str, str]) -> DataFrame:

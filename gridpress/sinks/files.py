@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridpress.session import local_path, ship_package
+from gridpress.session import local_path, ship_package, small_batches
 
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]+:/")
 
@@ -162,7 +162,8 @@ def publish_files(
     try:
         # stored before they are written, so that each row keeps its hidden name
         named = df.select(*dict.fromkeys([*kept, data])).withColumn("_waiting", waiting)
-        write_files(named, [*kept, "_waiting"], "_waiting", data, mount).write.parquet(f"{results}/written")
+        with small_batches(spark):
+            write_files(named, [*kept, "_waiting"], "_waiting", data, mount).write.parquet(f"{results}/written")
         written = spark.read.parquet(f"{results}/written")
 
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from test_conversion import GOOD, T0, _write
 
@@ -58,3 +59,14 @@ def test_tasks_get_nearly_equal_bytes_of_workbooks(spark):
         dealt = list_files(spark, f"file:{root}/landing").groupBy(F.spark_partition_id()).agg(F.sum("length").alias("bytes"))
         largest = max(r["bytes"] for r in dealt.collect())
     assert largest < 1.5 * (8 * 100_000 + 192 * 4_000) / spark.sparkContext.defaultParallelism
+
+
+def test_python_gets_file_contents_in_small_batches(spark):
+    files = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).cast("binary").alias("content"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    with file_stream_confs(spark):
+        assert files.mapInArrow(sizes, "bytes long").agg(F.max("bytes")).first()[0] < 8 << 20
