@@ -171,6 +171,16 @@ def test_namespaced_prefixes_are_understood():
     assert cells[(1, 1)].text == "5"
 
 
+def calls_while(work, *names):
+    """What ``work`` returns, and how often functions of these names were called meanwhile."""
+    calls = []
+    sys.setprofile(lambda frame, event, _: calls.append(1) if event == "call" and frame.f_code.co_name in names else None)
+    try:
+        return work(), len(calls)
+    finally:
+        sys.setprofile(None)
+
+
 ROWS = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c><c r="B{r}" t="str"><v>x{r}</v></c></row>' for r in range(1, 2001))
 
 
@@ -196,3 +206,42 @@ def test_rows_in_comments_are_no_cells(before):
 def test_damage_behind_plain_rows_is_found_at_its_place():
     with pytest.raises(WorkbookError, match="line 2, column"):
         cells_of(workbook([("Database", ROWS + "<row></c>")]), "Database")
+
+
+def test_plain_shared_strings_are_read_without_an_event_per_element():
+    items = [f"<si><t>text {k}</t></si>" for k in range(1000)]
+    items += ['<si><t xml:space="preserve"> a &amp;lt; b &quot;漢字&quot;\n</t></si>', "<si><t></t></si>"]
+    book, calls = calls_while(lambda: open_workbook(workbook([("S", "")], items)), "start", "end", "text")
+    assert book.shared == [f"text {k}" for k in range(1000)] + [' a &lt; b "漢字"\n', ""]
+    assert calls < 100
+
+
+@pytest.mark.parametrize("item, text", [("<si><t>a\r\nb</t></si>", "a\nb"), ("<si><t>&#65;</t></si>", "A"), ("<si><r><t>x</t></r><r><t>y</t></r></si>", "xy"), ("<si/>", "")])
+def test_other_shared_strings_are_parsed(item, text):
+    assert open_workbook(workbook([("S", "")], ["<si><t>first</t></si>", item])).shared == ["first", text]
+
+
+@pytest.mark.parametrize("item", ["<si><t>a & b</t></si>", "<si><t>a</si>", "<si><t>\x01</t></si>", "<si><t>\uffff</t></si>"])
+def test_damaged_shared_strings_are_refused(item):
+    with pytest.raises(WorkbookError, match="bad XML in xl/sharedStrings.xml"):
+        open_workbook(workbook([("S", "")], [item]))
+
+
+def test_plain_formulas_are_read_without_an_event_per_element():
+    row = '<row r="{0}"><c r="A{0}"><f>B{0}*2</f><v>{0}</v></c><c r="B{0}" t="str"><f>C1</f><v>x</v></c><c r="C{0}"><f>NOW()</f></c><c r="D{0}"></c></row>'
+    content = workbook([("S", "".join(row.format(r) for r in range(1, 501)))])
+    (cells, stats), calls = calls_while(lambda: cells_of(content, "S", (500, 500, 1, 4)), "start")
+    assert [(c.kind, c.text) for c in cells.values()] == [("int", "500"), ("string", "x"), ("absent", None)]
+    assert (stats.last_row, stats.last_col, stats.n_cells) == (500, 3, 1500)
+    assert calls < 100
+
+
+def test_each_part_is_opened_once():
+    def decode():
+        book = open_workbook(workbook([("Database", ROWS)]))
+        opened, read = [], book.archive.open
+        book.archive.open = lambda name, *more: opened.append(name) or read(name, *more)
+        book.check_other_parts(["Database"])
+        return opened
+
+    assert decode() == ["[Content_Types].xml"]
